@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,8 @@ def order_statistics(df: DataFrame, group_cols: Sequence[str], value_col: str,
     gkey = F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
     vals = df.select(*group_cols, gkey.alias("_g"), F.col(value_col).cast("double").alias("_v"), w.alias("_w")) \
              .filter(F.col("_v").isNotNull() & ~F.isnan("_v") & (F.col("_w") > 0))
+    # Every pass rescans the values, so keep them materialised (memory, spilling to disk).
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
 
     base = vals.groupBy(*group_cols, "_g").agg(
         F.sum("_w").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
@@ -96,6 +99,7 @@ def order_statistics(df: DataFrame, group_cols: Sequence[str], value_col: str,
         if any(not r["_done"] for r in state):
             raise RuntimeError("order statistics did not converge")
 
+    vals.unpersist()
     out_schema = T.StructType(
         [state_schema[c] for c in group_cols]
         + [T.StructField("n", T.LongType()), T.StructField("_target", T.StringType()),
