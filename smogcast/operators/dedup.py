@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 def earliest_delivery(df: DataFrame, key: Sequence[str], order_col: str = "fetched_at",
                       keep_order_col: bool = False) -> DataFrame:
-    """Keep, per ``key``, the row with the least ``order_col``.
+    """Keep, per ``key``, the values of the row with the least ``order_col``.
 
-    Written as a grouped ``min_by`` so the reduction runs map-side before the shuffle on ``key``
-    (re-deliveries collapse early) and the result comes out hash-partitioned by ``key``, which a
+    Written as a grouped aggregate of one ``min_by`` per column: every buffer is fixed-width, so
+    Spark runs a code-generated hash aggregate with a map-side partial step (re-deliveries
+    collapse before the shuffle), and the result comes out hash-partitioned by ``key``, which a
     following join on the same key reuses without another exchange. Rows tied on ``order_col``
-    must be identical, which makes the choice deterministic.
+    must be identical, which makes every column's choice come from the same delivery.
     """
-    others = [c for c in df.columns if c not in key]
-    packed = F.struct(*[F.col(c) for c in others])
-    out = (df.groupBy(*key)
-             .agg(F.min_by(packed, F.col(order_col)).alias("_row"))
-             .select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]))
-    return out if keep_order_col else out.drop(order_col)
+    others = [c for c in df.columns if c not in key and c != order_col]
+    aggs = [F.min_by(F.col(c), F.col(order_col)).alias(c) for c in others]
+    if keep_order_col:
+        aggs.append(F.min(order_col).alias(order_col))
+    return df.groupBy(*key).agg(*aggs).select(*key, *others, *([order_col] if keep_order_col else []))
 
 
 def last_by_arrival(df: DataFrame, key: Sequence[str], arrival_col: str) -> DataFrame:

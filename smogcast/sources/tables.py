@@ -83,12 +83,20 @@ def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: columns with unexpected types {wrong}")
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landed Parquet table under its fixed schema, failing on unknown columns."""
+    """Read a landed Parquet table under its fixed schema, failing on unknown columns.
+
+    The footer check costs one metadata read per path and process; the scan itself always uses
+    the fixed schema, so Catalyst prunes columns and pushes filters into it.
+    """
     schema = SCHEMAS[name]
     path = table_path(data_dir, name)
-    # The footer schema check costs one metadata read; the scan itself uses the fixed schema.
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    if (path, name) not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, schema, name)
+        _CHECKED.add((path, name))
     return spark.read.schema(schema).parquet(path)
 
 
