@@ -252,3 +252,18 @@ REQUIRED_FEATURES = ["latitude", "longitude", "month", "city_encoded", "state_en
 TOP_FEATURES = 30
 
 SEED = 42
+
+# Features of the serving AQI model, grouped: pollutants, weather, location and codes, calendar.
+SERVING_FEATURES = [
+    "pm2_5", "pm10", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone", "dust",
+    "aerosol_optical_depth",
+    "relative_humidity_2m", "dew_point_2m", "pressure_msl", "surface_pressure", "cloud_cover",
+    "cloud_cover_low", "cloud_cover_mid", "cloud_cover_high", "wind_speed_10m", "wind_gusts_10m",
+    "wind_direction_10m", "is_day",
+    "latitude", "longitude", "city_encoded", "state_encoded",
+    "year", "month", "day", "hour", "quarter", "week_of_year", "is_weekend",
+]
+
+# Settings of the boosted serving model fitted when no tuned bundle is supplied.
+SERVING_MODEL_PARAMS = {"maxIter": 60, "maxDepth": 8, "stepSize": 0.1, "subsamplingRate": 0.8,
+                        "featureSubsetStrategy": "0.8", "seed": SEED}
