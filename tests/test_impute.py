@@ -1,9 +1,7 @@
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from smogcast.operators.impute import IMPUTE_COLUMNS, knn_cells
-from smogcast.plans import cleaning
 
 
 def brute_force_cells(pdf, key, columns, k=5):
@@ -59,15 +57,18 @@ def test_ties_zero_distance_and_no_donor(spark):
     _compare(knn_cells(df, ["id"], ["a", "b", "c"], k=2), expected, ["id"])
 
 
-def test_matches_brute_force_on_panel(spark, sf001):
-    capped = cleaning.capped_panel(spark, sf001)
-    pdf = capped.select("station_id", "ts", *IMPUTE_COLUMNS).toPandas()
-    pdf[IMPUTE_COLUMNS] = pdf[IMPUTE_COLUMNS].astype(float)
-    expected = brute_force_cells(pdf, ["station_id", "ts"], IMPUTE_COLUMNS)
-    got = knn_cells(capped, ["station_id", "ts"])
-    got = got.withColumn("ts", F.col("ts"))
-    rows = {((r.station_id, pd.Timestamp(r.ts).to_datetime64()), r.col): r.value for r in got.collect()}
-    exp = {((k[0][0], pd.Timestamp(k[0][1]).to_datetime64()), k[1]): v for k, v in expected.items()}
-    assert set(rows) == set(exp)
-    for k, v in exp.items():
-        assert abs(rows[k] - v) <= 1e-6 * max(1.0, abs(v)), (k, rows[k], v)
+def test_matches_brute_force_on_random_rows(spark):
+    # Made-up readings with scattered gaps, repeated rows and a constant column.
+    rng = np.random.default_rng(7)
+    n = 60
+    data = rng.normal(100, 30, size=(n, 4)).round(0)
+    data[:, 3] = 5.0
+    data[10] = data[11]
+    mask = rng.random((n, 4)) < 0.15
+    data[mask] = np.nan
+    pdf = pd.DataFrame(data, columns=["a", "b", "c", "d"])
+    pdf.insert(0, "id", range(n))
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None),
+                               "id long, a double, b double, c double, d double")
+    expected = brute_force_cells(pdf, ["id"], ["a", "b", "c", "d"])
+    _compare(knn_cells(df, ["id"], ["a", "b", "c", "d"]), expected, ["id"])
