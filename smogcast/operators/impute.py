@@ -9,10 +9,13 @@ Candidate pairs come from a *band join*: for a pivot column j present in both ro
 ``d(r, s) >= |x_rj - x_sj|``. Rows are bucketed by ``floor(x_j / radius)`` and each recipient is
 joined to its own and the two neighbouring buckets, which finds every donor within ``radius`` on
 that column. Pairs are split into classes by the first pivot (in order of spread) present in both
-rows, so each pair is examined under one pivot and the bound always applies. A cell is final once
-its k-th distance is at most the radius; unfinished recipients are retried with a 4x larger
-radius, and a radius covering the pivot's whole range examines every pair of that class, so the
-result is exact. The per-recipient candidate count, not the table size, bounds the work.
+rows, so each pair is examined under one pivot and the bound always applies. Which donors belong to
+a recipient's class at pivot t follows from the two rows' null patterns: the donor must lack every
+earlier pivot the recipient has. The few distinct patterns are matched on the driver, and the join
+is an equi-join on (donor pattern, bucket), so rows without gaps only meet the rare donors whose
+gaps cover the earlier pivots. A cell is final once its k-th distance is at most the radius;
+unfinished recipients are retried with a 4x larger radius, and a radius covering the whole value
+range examines every pair of a class, so the result is exact.
 """
 
 from __future__ import annotations
@@ -40,55 +43,72 @@ def _distance(xr: Column, xs: Column, p: int) -> tuple[Column, Column]:
 
 
 def knn_cells(df: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE_COLUMNS, k: int = 5,
-              grow: float = 4.0, max_rounds: int = 12) -> DataFrame:
+              grow: float = 4.0, max_rounds: int = 16) -> DataFrame:
     """``(key..., col, value)`` for every missing cell of ``columns``: its imputed value."""
+    from smogcast.session import cut_lineage
+
     spark = df.sparkSession
     key = list(key)
     columns = list(columns)
     p = len(columns)
-    rows = df.select(*key, _vector(columns).alias("x")).withColumn("_id", F.monotonically_increasing_id())
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     stats = df.agg(*[F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(columns)],
                    *[F.min(c).alias(f"lo_{i}") for i, c in enumerate(columns)],
                    *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(columns)],
                    *[F.avg(c).alias(f"mean_{i}") for i, c in enumerate(columns)]).first()
-    spread = {i: (stats[f"hi_{i}"] - stats[f"lo_{i}"]) if stats[f"hi_{i}"] is not None else 0.0 for i in range(p)}
-    pivots = sorted((i for i in range(p) if stats[f"sd_{i}"]), key=lambda i: -stats[f"sd_{i}"])
-    pivots += [i for i in range(p) if i not in pivots and stats[f"lo_{i}"] is not None]
-
+    present = [i for i in range(p) if stats[f"lo_{i}"] is not None]
+    pivots = sorted(present, key=lambda i: -(stats[f"sd_{i}"] or 0.0))
+    spread = max([stats[f"hi_{i}"] - stats[f"lo_{i}"] for i in present] or [0.0])
+
+    # Null pattern over the pivots: bit t set when pivot t is missing.
+    gap = sum((F.when(F.get(F.col("x"), j).isNull(), F.lit(1 << t)).otherwise(F.lit(0))
+               for t, j in enumerate(pivots)), F.lit(0)).cast("long")
+    rows = cut_lineage(df.select(*key, _vector(columns).alias("x"))
+                         .withColumn("_id", F.monotonically_increasing_id()).withColumn("gm", gap))
     missing = F.filter(F.sequence(F.lit(0), F.lit(p - 1)), lambda i: F.get(F.col("x"), i).isNull())
-    recipients = rows.withColumn("_miss", missing).filter(F.size("_miss") > 0)
-    recipients = recipients.persist(StorageLevel.MEMORY_AND_DISK)
-    top_sd = stats[f"sd_{pivots[0]}"] if pivots else 1.0
-    radius = max(top_sd / 16.0, 1e-9)
-    max_spread = max(spread.values()) if spread else 0.0
-
+    recipients = rows.withColumn("_miss", missing).filter(F.size("_miss") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    # Distinct null patterns are few (bounded by 2^pivots, in practice by the data's gap shapes).
+    row_masks = [r.gm for r in rows.select("gm").distinct().collect()]
+    rec_masks = [r.gm for r in recipients.select("gm").distinct().collect()]
+
+    levels = []
+    for t, j in enumerate(pivots):
+        earlier = (1 << t) - 1
+        bit = 1 << t
+        reqs = {earlier & ~g for g in rec_masks if not g & bit}
+        sms = {g & earlier for g in row_masks if not g & bit}
+        compat = [(rq, sm) for rq in reqs for sm in sms if sm & rq == rq]
+        if compat:
+            levels.append((t, j, earlier, compat))
+
+    radius = max((stats[f"sd_{pivots[0]}"] or 1.0) / 16.0, 1e-9) if pivots else 1.0
     done_parts = []
     pending = recipients
     for _ in range(max_rounds):
-        final_round = radius > max_spread
+        final_round = radius > spread
         pairs = None
-        for level, j in enumerate(pivots):
-            earlier = pivots[:level]
-            r_side = pending.filter(F.get("x", j).isNotNull())
-            s_side = rows.filter(F.get("x", j).isNotNull())
-            rb = r_side.select(F.col("_id").alias("rid"), F.col("x").alias("xr"), F.col("_miss"),
-                               F.explode(F.sequence(F.floor(F.get("x", j) / radius) - 1,
-                                                    F.floor(F.get("x", j) / radius) + 1)).alias("_b"))
-            sb = s_side.select(F.col("_id").alias("sid"), *[F.col(c).alias(f"s_{c}") for c in key],
-                               F.col("x").alias("xs"), F.floor(F.get("x", j) / radius).alias("_b"))
-            cand = rb.join(sb, "_b").filter(F.col("rid") != F.col("sid"))
-            # Class filter: the pair shares none of the earlier pivots, so this pivot's bound applies.
-            for i in earlier:
-                cand = cand.filter(F.get("xr", i).isNull() | F.get("xs", i).isNull())
-            cand = cand.drop("_b")
+        for t, j, earlier, compat in levels:
+            bit = 1 << t
+            comp = spark.createDataFrame(compat, "_req long, _sm long")
+            # A recipient pairs only with donors whose gaps cover the earlier pivots it has, so
+            # this pivot is the first one the pair shares and the band bound holds.
+            rb = (pending.filter((F.col("gm").bitwiseAND(F.lit(bit))) == 0)
+                  .withColumn("_req", F.lit(earlier).bitwiseAND(F.bitwise_not(F.col("gm"))))
+                  .join(F.broadcast(comp), "_req")
+                  .select(F.col("_id").alias("rid"), F.col("x").alias("xr"), "_miss", "_sm",
+                          F.explode(F.sequence(F.floor(F.get("x", j) / radius) - 1,
+                                               F.floor(F.get("x", j) / radius) + 1)).alias("_b")))
+            sb = (rows.filter((F.col("gm").bitwiseAND(F.lit(bit))) == 0)
+                  .select(F.col("_id").alias("sid"), *[F.col(c).alias(f"s_{c}") for c in key],
+                          F.col("x").alias("xs"), F.col("gm").bitwiseAND(F.lit(earlier)).alias("_sm"),
+                          F.floor(F.get("x", j) / radius).alias("_b")))
+            cand = rb.join(sb, ["_sm", "_b"]).drop("_sm", "_b")
             pairs = cand if pairs is None else pairs.unionByName(cand)
         if pairs is None:
             break
+        pairs = pairs.filter(F.col("rid") != F.col("sid"))
         d, _ = _distance(F.col("xr"), F.col("xs"), p)
         scored = pairs.withColumn("d", d).filter(F.col("d").isNotNull())
-        cells = scored.select("rid", "sid", *[f"s_{c}" for c in key], "d", "xs",
-                              F.explode("_miss").alias("ci"))
+        cells = scored.select("rid", *[f"s_{c}" for c in key], "d", "xs", F.explode("_miss").alias("ci"))
         cells = cells.withColumn("v", F.get(F.col("xs"), F.col("ci"))).filter(F.col("v").isNotNull())
         w = Window.partitionBy("rid", "ci").orderBy("d", *[f"s_{c}" for c in key])
         top = cells.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
@@ -100,33 +120,35 @@ def knn_cells(df: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE
                          F.sum(F.try_divide(F.lit(1.0), F.col("d")))).alias("weighted"))
         agg = agg.withColumn("value", F.when(F.col("zeros") > 0, F.col("zero_mean")).otherwise(F.col("weighted")))
         cells_all = pending.select(F.col("_id").alias("rid"), F.explode("_miss").alias("ci"))
-        status = cells_all.join(agg, ["rid", "ci"], "left")
+        status = cells_all.join(agg, ["rid", "ci"], "left").persist(StorageLevel.MEMORY_AND_DISK)
         ok = (F.col("n") == k) & (F.col("dk") <= F.lit(radius))
         if final_round:
             done_parts.append(status.select("rid", "ci", "value"))
             pending = None
             break
-        status = status.persist(StorageLevel.MEMORY_AND_DISK)
         done_parts.append(status.filter(ok).select("rid", "ci", "value"))
         open_cells = (status.filter(~F.coalesce(ok, F.lit(False)))
                             .groupBy("rid").agg(F.collect_list("ci").alias("_miss")))
-        pending = recipients.drop("_miss").join(open_cells.withColumnRenamed("rid", "_id"), "_id")
-        if pending.limit(1).count() == 0:
+        pending = recipients.drop("_miss").join(open_cells.withColumnRenamed("rid", "_id"), "_id") \
+                            .persist(StorageLevel.MEMORY_AND_DISK)
+        if pending.count() == 0:
             pending = None
             break
         radius *= grow
     if pending is not None:
         raise RuntimeError("nearest-neighbour search did not finish within the round limit")
 
-    result = done_parts[0]
-    for part in done_parts[1:]:
-        result = result.unionByName(part)
     means = spark.createDataFrame([(i, stats[f"mean_{i}"]) for i in range(p)], "ci int, col_mean double")
     names = spark.createDataFrame([(i, c) for i, c in enumerate(columns)], "ci int, col string")
     ids = rows.select(F.col("_id").alias("rid"), *key)
-    out = (result.join(F.broadcast(means), "ci").join(F.broadcast(names), "ci").join(ids, "rid")
-                 .select(*key, "col", F.coalesce("value", "col_mean").alias("value")))
-    return out
+    if not done_parts:
+        return ids.select(*key).withColumn("col", F.lit(None).cast("string")).withColumn(
+            "value", F.lit(None).cast("double")).limit(0)
+    result = done_parts[0]
+    for part in done_parts[1:]:
+        result = result.unionByName(part)
+    return (result.join(F.broadcast(means), "ci").join(F.broadcast(names), "ci").join(ids, "rid")
+                  .select(*key, "col", F.coalesce("value", "col_mean").alias("value")))
 
 
 def apply_cells(df: DataFrame, cells: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE_COLUMNS) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from smogcast.plans import load_model as lm
 
 
-def test_model_beats_persistence_and_metrics_agree(spark, sf001):
-    preds = lm.multi_horizon_load_model(spark, sf001).cache()
+def test_model_beats_persistence_and_metrics_agree(spark, sf01):
+    preds = lm.multi_horizon_load_model(spark, sf01).cache()
     assert preds.count() > 0
     assert preds.filter(F.col("predicted").isNull() | F.isnan("predicted")).count() == 0
     model_mae = {r.horizon: r.mae for r in preds.groupBy("horizon").agg(
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae")).collect()}
-    base = {r.horizon: r.mae for r in lm.persistence_mae(spark, sf001).collect() if r.mae is not None}
+    base = {r.horizon: r.mae for r in lm.persistence_mae(spark, sf01).collect() if r.mae is not None}
     for h, mae in model_mae.items():
         assert mae < base[h], (h, mae, base[h])
     report = {r.horizon: r for r in lm.pooled_metrics_of(preds).collect()}
