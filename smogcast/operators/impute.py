@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +64,7 @@ def knn_cells(df: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE
     rows = cut_lineage(df.select(*key, _vector(columns).alias("x"))
                          .withColumn("_id", F.monotonically_increasing_id()).withColumn("gm", gap))
     missing = F.filter(F.sequence(F.lit(0), F.lit(p - 1)), lambda i: F.get(F.col("x"), i).isNull())
-    recipients = rows.withColumn("_miss", missing).filter(F.size("_miss") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    recipients = cut_lineage(rows.withColumn("_miss", missing).filter(F.size("_miss") > 0))
     # Distinct null patterns are few (bounded by 2^pivots, in practice by the data's gap shapes).
     row_masks = [r.gm for r in rows.select("gm").distinct().collect()]
     rec_masks = [r.gm for r in recipients.select("gm").distinct().collect()]
@@ -120,7 +119,8 @@ def knn_cells(df: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE
                          F.sum(F.try_divide(F.lit(1.0), F.col("d")))).alias("weighted"))
         agg = agg.withColumn("value", F.when(F.col("zeros") > 0, F.col("zero_mean")).otherwise(F.col("weighted")))
         cells_all = pending.select(F.col("_id").alias("rid"), F.explode("_miss").alias("ci"))
-        status = cells_all.join(agg, ["rid", "ci"], "left").persist(StorageLevel.MEMORY_AND_DISK)
+        # Checkpoints between rounds keep each round's plan short (and survive executor loss).
+        status = cut_lineage(cells_all.join(agg, ["rid", "ci"], "left"))
         ok = (F.col("n") == k) & (F.col("dk") <= F.lit(radius))
         if final_round:
             done_parts.append(status.select("rid", "ci", "value"))
@@ -129,8 +129,7 @@ def knn_cells(df: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE
         done_parts.append(status.filter(ok).select("rid", "ci", "value"))
         open_cells = (status.filter(~F.coalesce(ok, F.lit(False)))
                             .groupBy("rid").agg(F.collect_list("ci").alias("_miss")))
-        pending = recipients.drop("_miss").join(open_cells.withColumnRenamed("rid", "_id"), "_id") \
-                            .persist(StorageLevel.MEMORY_AND_DISK)
+        pending = cut_lineage(recipients.drop("_miss").join(open_cells.withColumnRenamed("rid", "_id"), "_id"))
         if pending.count() == 0:
             pending = None
             break
@@ -147,8 +146,8 @@ def knn_cells(df: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE
     result = done_parts[0]
     for part in done_parts[1:]:
         result = result.unionByName(part)
-    return (result.join(F.broadcast(means), "ci").join(F.broadcast(names), "ci").join(ids, "rid")
-                  .select(*key, "col", F.coalesce("value", "col_mean").alias("value")))
+    return cut_lineage(result.join(F.broadcast(means), "ci").join(F.broadcast(names), "ci").join(ids, "rid")
+                             .select(*key, "col", F.coalesce("value", "col_mean").alias("value")))
 
 
 def apply_cells(df: DataFrame, cells: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE_COLUMNS) -> DataFrame:

@@ -97,18 +97,21 @@ def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing reading of the capped panel with its nearest-neighbour value."""
     from smogcast.operators.impute import knn_cells
 
-    return knn_cells(capped_panel(spark, data_dir), KEY)
+    from smogcast.session import cut_lineage
+
+    return knn_cells(cut_lineage(capped_panel(spark, data_dir)), KEY)
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full cleaning chain in order; nearest-neighbour imputation fills remaining gaps."""
     from smogcast.operators.impute import apply_cells, knn_cells
+    from smogcast.session import cut_lineage
 
     panel = C.drop_columns(ingest_observations(spark, data_dir))
     ordered = C.clamp_negatives(C.fix_pm_order(C.null_out_of_range(panel), flag=None))
-    capped = C.apply_caps(ordered, C.winsor_caps(ordered))
+    capped = cut_lineage(C.apply_caps(ordered, C.winsor_caps(ordered)))
     imputed = apply_cells(capped, knn_cells(capped, KEY), KEY)
-    return imputed.dropDuplicates()
+    return cut_lineage(imputed.dropDuplicates())
 
 
 def _ranged_sql(panel_sql: str) -> str:

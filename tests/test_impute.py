@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from smogcast.operators.impute import IMPUTE_COLUMNS, knn_cells
 
@@ -72,3 +73,18 @@ def test_matches_brute_force_on_random_rows(spark):
                                "id long, a double, b double, c double, d double")
     expected = brute_force_cells(pdf, ["id"], ["a", "b", "c", "d"])
     _compare(knn_cells(df, ["id"], ["a", "b", "c", "d"]), expected, ["id"])
+
+
+def test_clean_and_feature_tables(spark, sf001):
+    from smogcast.plans import cleaning, features
+
+    cleaned = cleaning.clean_observations(spark, sf001).cache()
+    panel_rows = cleaning.ingest_observations(spark, sf001).count()
+    assert 0 < cleaned.count() <= panel_rows
+    assert "eu_aqi" not in cleaned.columns
+    for c in IMPUTE_COLUMNS:
+        assert cleaned.filter(F.col(c).isNull()).count() == 0, c
+    table = features.engineer_features(spark, sf001)
+    types = dict(table.dtypes)
+    assert types["month"] == "int" and types["pm2_5"] == "float" and types["city_encoded"] == "int"
+    assert table.count() == cleaned.count()
