@@ -6,8 +6,6 @@ Every job keys its windows by ``region`` so many regional series are prepared at
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +50,9 @@ def cached_combined_series(spark: SparkSession, data_dir: str, path: str) -> Dat
     A copy counts as complete only when Spark's commit marker is present, so a run stopped while
     writing rebuilds instead of reading a partial table.
     """
-    marker = os.path.join(path.replace("file:", ""), "_SUCCESS")
-    if not os.path.exists(marker):
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
         combined_load_series(spark, data_dir).orderBy("ts").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
