@@ -103,6 +103,7 @@ class Tokenizer:
         self.special = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.tokens = {i: t for t, i in (self.ids | added).items()}
         self.remembered: dict[str, bytes] = {}
+        self.remembered_words: dict[str, bytes] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges in order of rank, from left to right within a rank."""
@@ -147,8 +148,16 @@ class Tokenizer:
         yield from self.merge(symbols[start:])
 
     def _word(self, word: str) -> bytes:
-        tokens = self.stream([self.symbols[b] for b in word.encode()])
-        return array("I", [self.ids[t] for t in tokens]).tobytes()
+        known = self.remembered_words
+        ids = known.get(word)
+        if ids is None:
+            tokens = self.stream([self.symbols[b] for b in word.encode()])
+            ids = array("I", [self.ids[t] for t in tokens]).tobytes()
+            if len(word) < 64:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                known[word] = ids
+        return ids
 
     def _plain(self, text: str) -> Iterator[bytes]:
         """Packed ids of a text without special tokens."""

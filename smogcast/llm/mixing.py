@@ -29,6 +29,11 @@ BLOCK = 128
 _ROUNDING = 1e-6
 
 
+def row_hash() -> Column:
+    """Tells documents apart, also those of equal or no id."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """``source, source_size, target`` from rows of ``source, source_size``, one per source.
 
@@ -111,14 +116,14 @@ def _round_level(rows: DataFrame, counts: DataFrame, level: int, seed: int) -> D
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 1) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies, taken`` for every document.
+    """``doc_id, source, size, source_size, target, copies, row_hash, taken`` for every document.
 
     ``size`` counts words; ``taken`` is ``copies`` times that.
     """
     text = F.coalesce("text", F.lit(""))
     sized = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-                    F.xxhash64("doc_id", text).alias("row_hash")), "mix-sizes")
+                    row_hash().alias("row_hash")), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = stored(source_targets(sources, weights, most_copies), "mix-targets").withColumnRenamed("source", "of_source")
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
