@@ -163,3 +163,44 @@ def knn_impute_panel(df: DataFrame, key: Sequence[str] = ("station_id", "ts"),
                      columns: Sequence[str] = IMPUTE_COLUMNS, k: int = 5) -> DataFrame:
     cells = knn_cells(df, key, columns, k)
     return apply_cells(df, cells, key, columns)
+
+
+def impute_within_months(df: DataFrame, columns: Sequence[str] = IMPUTE_COLUMNS, k: int = 5) -> DataFrame:
+    """``df`` with gaps filled from the nearest hours of the same station and month.
+
+    A block has at most 744 hours, so the cost per row stays the same however large the panel is. A
+    column without any reading in its block takes the station's mean, then the table's.
+    """
+    import numpy as np
+    import pandas as pd
+
+    columns = [c for c in columns if c in df.columns]
+    whole = [c for c in columns if dict(df.dtypes)[c] in ("int", "bigint")]
+
+    def fill(block: pd.DataFrame) -> pd.DataFrame:
+        x = block[columns].to_numpy(dtype=float, na_value=np.nan)
+        gaps = np.isnan(x)
+        rows = np.flatnonzero(gaps.any(1))
+        full = np.where(gaps, 0.0, x)
+        present = (~gaps).astype(float)
+        shared = present[rows] @ present.T
+        squares = (full[rows] ** 2) @ present.T + present[rows] @ (full**2).T - 2 * full[rows] @ full.T
+        with np.errstate(divide="ignore", invalid="ignore"):
+            apart = np.where(shared > 0, np.sqrt(np.maximum(squares, 0) * len(columns) / shared), np.inf)
+        for i, row in enumerate(rows):
+            for c in np.flatnonzero(gaps[row]):
+                donors = np.flatnonzero(~gaps[:, c] & np.isfinite(apart[i]))
+                near = donors[np.argsort(apart[i, donors], kind="stable")[:k]]
+                if len(near):
+                    weights = 1 / np.maximum(apart[i, near], 1e-9)
+                    x[row, c] = weights @ x[near, c] / weights.sum()
+        return block.assign(**{c: x[:, j] for j, c in enumerate(columns)})
+
+    wide = df.withColumns({c: F.col(c).cast("double") for c in whole}).withColumn("_month", F.date_trunc("month", "ts").cast("string"))
+    filled = wide.groupBy("station_id", "_month").applyInPandas(fill, wide.schema).drop("_month")
+    station = df.groupBy(F.col("station_id").alias("_station")).agg(*[F.avg(c).alias(f"_s_{c}") for c in columns])
+    table = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    joined = filled.join(station, filled["station_id"].eqNullSafe(station["_station"]), "left")
+    fills = {c: F.coalesce(F.when(~F.isnan(c), F.col(c)), f"_s_{c}", F.lit(table[c]).cast("double")) for c in columns}
+    fills |= {c: F.round(fills[c]).cast(df.schema[c].dataType) for c in whole}
+    return joined.withColumns(fills).select(*df.columns)

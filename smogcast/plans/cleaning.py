@@ -103,15 +103,14 @@ def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full cleaning chain in order; nearest-neighbour imputation fills remaining gaps."""
-    from smogcast.operators.impute import apply_cells, knn_cells
+    """The full cleaning chain in order; the nearest hours of a station's month fill remaining gaps."""
+    from smogcast.operators.impute import impute_within_months
     from smogcast.session import cut_lineage
 
     panel = C.drop_columns(ingest_observations(spark, data_dir))
     ordered = C.clamp_negatives(C.fix_pm_order(C.null_out_of_range(panel), flag=None))
     capped = cut_lineage(C.apply_caps(ordered, C.winsor_caps(ordered)))
-    imputed = apply_cells(capped, knn_cells(capped, KEY), KEY)
-    return cut_lineage(imputed.dropDuplicates())
+    return cut_lineage(impute_within_months(capped).dropDuplicates())
 
 
 def _ranged_sql(panel_sql: str) -> str:

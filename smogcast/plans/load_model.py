@@ -33,12 +33,16 @@ def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_samples(features: DataFrame, lookback: int, horizon: int, keep: int | None) -> DataFrame:
-    """One row per sample and step: scaled anchor features, step codes, scaled target."""
+    """One row per sample and step: scaled anchor features, step codes, scaled target.
+
+    ``keep`` bounds the samples a model is fitted on: the latest of the training part. Validation and
+    test samples all stay.
+    """
     windows = LS.split_of(LS.windows_of(features, lookback, horizon))
     if keep is not None:
-        # Keep the latest ``keep`` samples, as the long presets do.
-        n = F.max("sample").over(Window.partitionBy("region"))
-        windows = windows.withColumn("_last", n).filter(F.col("sample") > F.col("_last") - keep).drop("_last")
+        last = F.max(F.when(F.col("split") == "train", F.col("sample"))).over(Window.partitionBy("region"))
+        recent = (F.col("split") != "train") | (F.col("sample") > F.col("_last") - keep)
+        windows = windows.withColumn("_last", last).filter(recent).drop("_last")
     robust = LS.robust_scaler_of(features, lookback, horizon)
     target = LS.target_scaler_of(features, lookback, horizon)
     anchor = features.select("region", F.col("ts").alias("input_end"), *LS.FEATURE_COLUMNS,

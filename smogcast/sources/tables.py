@@ -71,6 +71,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A landed table as a file stream. Streams read folders, so a single file is picked from its own."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
+
+
 def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> None:
     got = {f.name: f.dataType for f in actual.fields}
     want = {f.name: f.dataType for f in expected.fields}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smogcast.plans.incremental import merge_feed_rows, read_panel
 from smogcast.plans.panel import POLLUTION_COLS, WEATHER_COLS
-from smogcast.sources.tables import SCHEMAS, table_path
+from smogcast.sources.tables import stream_table
 
 ALL_COLS = ["station_id", "ts", "fetched_at"] + WEATHER_COLS + POLLUTION_COLS
 
@@ -22,8 +22,7 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int =
     """Both feeds as one stream of tagged rows, each read with its fixed schema."""
     streams = []
     for feed, table in (("weather", "weather_hourly"), ("pollution", "air_quality_hourly")):
-        s = (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
-                  .parquet(table_path(data_dir, table)))
+        s = stream_table(spark, data_dir, table, max_files_per_trigger)
         streams.append(s.withColumn("feed", F.lit(feed)))
     return streams[0].unionByName(streams[1], allowMissingColumns=True).select("feed", *ALL_COLS)
 

@@ -38,7 +38,9 @@ def test_decode_ragged_payloads(spark):
     assert got[0].pm2_5 == 10.0 and got[3].pm2_5 == 0.0
     assert got[0].relative_humidity_2m == 50.0 and got[3].relative_humidity_2m == 60.0
     assert got[0].pm10 == 80.0 and got[0].is_day == 1
-    assert got[0].wind_gusts_10m == 0.0 and got[3].wind_gusts_10m == 3.0
+    assert got[0].wind_gusts_10m == 20.0 and got[3].wind_gusts_10m == 20.0
+    standing_in = {r.pos: r for r in fc.decoded_hours(df, gusts_from_wind=True)[0].collect()}
+    assert standing_in[0].wind_gusts_10m == 0.0 and standing_in[3].wind_gusts_10m == 3.0
     assert sorted(r.pos for r in skipped.collect()) == [1, 2, 4]
     rejected = {r.request_id: r.reason for r in fc.rejected_requests(df).collect()}
     assert set(rejected) == {2, 3, 4}

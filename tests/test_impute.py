@@ -88,3 +88,19 @@ def test_clean_and_feature_tables(spark, sf001):
     types = dict(table.dtypes)
     assert types["month"] == "int" and types["pm2_5"] == "float" and types["city_encoded"] == "int"
     assert table.count() == cleaned.count()
+
+
+def test_monthly_blocks_fill_from_the_nearest_hours(spark):
+    from datetime import datetime
+
+    from smogcast.operators.impute import impute_within_months
+
+    # Made-up readings: station 1 has a gap with two near hours and a far one, station 2 never reports pm10.
+    rows = [(1, datetime(2025, 1, 1, h), a, b) for h, a, b in ((0, 10.0, 20.0), (1, 10.0, 22.0), (2, 90.0, 200.0), (3, 10.0, None))]
+    rows += [(2, datetime(2025, 1, 1, 0), 10.0, None), (1, datetime(2025, 2, 1, 0), 10.0, None)]
+    df = spark.createDataFrame(rows, "station_id bigint, ts timestamp_ntz, pm2_5 double, pm10 double")
+    got = {(r.station_id, r.ts.month, r.ts.hour): r.pm10 for r in impute_within_months(df, ["pm2_5", "pm10"], k=2).collect()}
+    assert abs(got[1, 1, 3] - 21.0) < 1e-6
+    mean = (20.0 + 22.0 + 200.0) / 3
+    assert abs(got[1, 2, 0] - mean) < 1e-9 and abs(got[2, 1, 0] - mean) < 1e-9
+    assert got[1, 1, 2] == 200.0
