@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; a longer text is taken whole.
-SPAN = 1 << 21
+SPAN = 1 << 20
 #: White space that separates words: space and \x09-\x0D.
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
