@@ -1,153 +1,214 @@
-"""Multi-horizon load forecasting: one model per horizon maps a scaled input window to all of its
-future loads at once.
-
-A window is summarised by its last input row (lags and trailing statistics, robust-scaled with the
-training statistics of :mod:`smogcast.plans.load_series`) and its calendar position; its ``H``
-targets are exploded to one row per step with the step and the target hour's calendar codes, so a
-single boosted-tree regressor learns every step under squared loss on standardised targets.
-Windows, scaling, training and scoring are Spark jobs over the whole series; nothing is collected.
+"""Multi-horizon load forecasting: one linear model per horizon maps an input window to all its future loads.
+
+A window's inputs are the loads that the lag columns of its rows hold (all of the window but its last hour)
+and the calendar position of its end. Loads count relative to the window's mean, so one model serves regions
+of any size. Fitting needs only sums of products of inputs and targets: each Spark task adds up its windows,
+the sums are added by row, and the driver solves a system whose size the preset fixes. The ridge strength is
+the one with the smallest error on the validation windows.
+
+Models are saved under the shared checkpoint folder and used again while the load table's files stay the same.
+A series too short for training windows is forecast at the mean of its last window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogcast.functions import calendar as CAL
 from smogcast.functions import presets as P
-from smogcast.operators.models import assemble
 from smogcast.plans import load_series as LS
-from smogcast.plans.load_reports import pooled_metrics_of
-from smogcast.session import cut_lineage
+from smogcast.plans.load_reports import by_lead_day_of, by_step_of, pooled_metrics_of
+from smogcast.session import cut_lineage, is_complete, state_dir
+from smogcast.sources.tables import table_version
 
 COMBINED = "combined"
-MODEL_PARAMS = {"maxIter": 30, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": P.SEED}
-STEP_FEATURES = ["step", "t_hour_sin", "t_hour_cos", "t_weekday_sin", "t_weekday_cos", "t_is_weekend"]
+RIDGES = [10.0**k for k in range(-6, 3)]
+CALENDAR_INPUTS = 24 + 7 + 2
+
 
+@dataclass
+class LoadModel:
+    """Weights of one horizon, for inputs scaled by ``input_mean`` and ``input_scale``; the first is the constant."""
 
-def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total load series as one region, gap-filled, with lag and trailing features."""
-    total = LS.combined_load_series(spark, data_dir).select(
-        F.lit(COMBINED).alias("region"), "ts", F.col("total_mw").alias("load_mw"))
-    return LS.lag_features_of(LS.filled_of(total))
+    horizon: str
+    lookback: int
+    steps: int
+    ridge: float
+    train_windows: int
+    input_mean: list[float]
+    input_scale: list[float]
+    weights: list[list[float]]
 
 
-def scaled_samples(features: DataFrame, lookback: int, horizon: int, keep: int | None) -> DataFrame:
-    """One row per sample and step: scaled anchor features, step codes, scaled target.
+def combined_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total load as one gap-filled series."""
+    total = LS.combined_load_series(spark, data_dir)
+    return LS.filled_of(total.select(F.lit(COMBINED).alias("region"), "ts", F.col("total_mw").alias("load_mw")))
 
-    ``keep`` bounds the samples a model is fitted on: the latest of the training part. Validation and
-    test samples all stay.
+
+def samples_of(filled: DataFrame, lookback: int, horizon: int, fit_windows: int | None = None) -> DataFrame:
+    """Windows with their ``history``, ``targets`` and ``split``.
+
+    ``fit_windows`` bounds what a model is fitted on: the latest windows of the training part. Validation
+    and test windows all stay.
     """
-    windows = LS.split_of(LS.windows_of(features, lookback, horizon))
-    if keep is not None:
-        last = F.max(F.when(F.col("split") == "train", F.col("sample"))).over(Window.partitionBy("region"))
-        recent = (F.col("split") != "train") | (F.col("sample") > F.col("_last") - keep)
-        windows = windows.withColumn("_last", last).filter(recent).drop("_last")
-    robust = LS.robust_scaler_of(features, lookback, horizon)
-    target = LS.target_scaler_of(features, lookback, horizon)
-    anchor = features.select("region", F.col("ts").alias("input_end"), *LS.FEATURE_COLUMNS,
-                             F.col("load_mw").alias("last_load"))
-    wide = robust.groupBy("region").pivot("feature", LS.FEATURE_COLUMNS).agg(
-        F.first(F.struct("median", "scale")))
-    df = windows.join(anchor, ["region", "input_end"]).join(wide.select(
-        "region", *[F.col(c).alias(f"_s_{c}") for c in LS.FEATURE_COLUMNS]), "region")
-    df = df.withColumns({c: (F.col(c) - F.col(f"_s_{c}.median")) / F.col(f"_s_{c}.scale") for c in LS.FEATURE_COLUMNS})
-    df = df.drop(*[f"_s_{c}" for c in LS.FEATURE_COLUMNS]).join(target.select("region", "mean", "std"), "region")
-    steps = df.select("*", F.posexplode("targets").alias("_pos", "actual")).drop("targets")
-    t_ts = F.col("input_end") + F.make_interval(hours=F.col("_pos") + 1)
-    hs, hc = CAL.cyclic(F.hour(t_ts), 24)
-    ws, wc = CAL.cyclic(F.weekday(t_ts), 7)
-    return steps.withColumns({
-        "step": (F.col("_pos") + 1).cast("int"), "t_hour_sin": hs, "t_hour_cos": hc,
-        "t_weekday_sin": ws, "t_weekday_cos": wc, "t_is_weekend": CAL.is_weekend(F.weekday(t_ts)),
-        "y": (F.col("actual") - F.col("mean")) / F.col("std"),
-    }).drop("_pos")
-
-
-def fit_horizon(samples: DataFrame):
-    from pyspark.ml.regression import GBTRegressor
-
-    features = LS.FEATURE_COLUMNS + STEP_FEATURES
-    train = cut_lineage(assemble(samples.filter(F.col("split") == "train").filter(F.col("y").isNotNull()),
-                                 features, narrow=False).select("features", "y"))
-    model = GBTRegressor(featuresCol="features", labelCol="y", **MODEL_PARAMS).fit(train)
-    return model, features
-
-
-def predict_unscaled(model, features: list[str], samples: DataFrame) -> DataFrame:
-    scored = model.transform(assemble(samples, features, narrow=False))
-    return scored.withColumn("predicted", F.col("prediction") * F.col("std") + F.col("mean"))
+    windows = LS.split_of(LS.windows_of(filled, lookback, horizon))
+    if fit_windows is not None:
+        last = F.max(F.when(F.col("split") == "train", F.col("sample"))).over(Window.partitionBy(*LS.KEY))
+        windows = windows.withColumn("_last", last).filter(
+            (F.col("split") != "train") | (F.col("sample") > F.col("_last") - fit_windows)).drop("_last")
+    before = Window.partitionBy(*LS.KEY).orderBy("ts").rowsBetween(-(lookback - 1), -1)
+    history = filled.select(*LS.KEY, F.col("ts").alias("input_end"), F.col("load_mw").alias("last_load"),
+                            F.transform(F.collect_list(F.struct("load_mw")).over(before), lambda s: s["load_mw"]).alias("history"))
+    return windows.join(history, [*LS.KEY, "input_end"])
+
+
+def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch.column(name).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, -1)
+
+
+def _inputs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's mean load and its input row."""
+    history = _matrix(batch, "history")
+    level = history.mean(1, keepdims=True)
+    level[level == 0] = 1
+    end = pd.DatetimeIndex(batch.column("input_end").to_pandas())
+    season = 2 * np.pi * end.dayofyear.to_numpy() / 365.25
+    return level, np.c_[history / level, np.eye(24)[end.hour], np.eye(7)[end.weekday], np.sin(season), np.cos(season)]
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split, the products of inputs with inputs and targets, and in the last row the squared targets."""
+    sums: dict[str, np.ndarray] = {}
+    for batch in batches:
+        if batch.num_rows:
+            level, x = _inputs(batch)
+            x, y = np.c_[np.ones(len(x)), x], _matrix(batch, "targets") / level
+            split = np.array(batch.column("split").to_pylist())
+            for name in ("train", "validation"):
+                rows = (split == name) & np.isfinite(x).all(1) & np.isfinite(y).all(1)
+                a, b = x[rows], y[rows]
+                part = np.r_[a.T @ np.c_[a, b], [np.r_[np.zeros(a.shape[1]), (b * b).sum(0)]]]
+                sums[name] = sums.get(name, 0) + part
+    for name, total in sums.items():
+        yield pa.RecordBatch.from_pydict({"split": [name] * len(total), "row": pa.array(range(len(total)), pa.int32()), "sums": total.tolist()})
+
+
+def _add(parts: pd.DataFrame) -> pd.DataFrame:
+    return parts.iloc[:1].assign(sums=[np.sum(np.stack(parts["sums"]), axis=0)])
+
+
+def fit_load_model(samples: DataFrame, name: str, lookback: int, steps: int) -> LoadModel:
+    """Ridge regression of all ``steps`` targets at once on the training windows."""
+    size = lookback - 1 + CALENDAR_INPUTS
+    schema = "split string, row int, sums array<double>"
+    rows = samples.filter("split <> 'test'").select("history", "targets", "input_end", "split")
+    added = rows.mapInArrow(_sums, schema).groupBy("split", "row").applyInPandas(_add, schema).collect()
+    sums = {s: np.zeros((size + 2, size + 1 + steps)) for s in ("train", "validation")}
+    for r in added:
+        sums[r.split][r.row] = r.sums
+    train, n = sums["train"], int(sums["train"][0, 0])
+    if n == 0:
+        flat = np.r_[np.ones((1, steps)), np.zeros((size, steps))]
+        return LoadModel(name, lookback, steps, 0.0, 0, [0.0] * size, [1.0] * size, flat.tolist())
+    mean, target = train[0, 1 : size + 1] / n, train[0, size + 1 :] / n
+    spread = train[1:-1, 1 : size + 1] / n - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spread), 0))
+    scale[scale < 1e-6] = 1
+    values, vectors = np.linalg.eigh(spread / np.outer(scale, scale))
+    shared = vectors.T @ ((train[1:-1, size + 1 :] / n - np.outer(mean, target)) / scale[:, None])
+
+    def solved(ridge: float) -> np.ndarray:
+        return np.r_[[target], vectors @ (shared / (np.maximum(values, 0) + ridge)[:, None])]
+
+    def error(ridge: float) -> float:
+        """Squared error on the validation windows, from their sums."""
+        scaled = solved(ridge)
+        w = np.r_[scaled[:1] - (mean / scale) @ scaled[1:], scaled[1:] / scale[:, None]]
+        seen = sums["validation"]
+        return float(seen[-1, size + 1 :].sum() - 2 * (w * seen[:-1, size + 1 :]).sum() + (w * (seen[:-1, : size + 1] @ w)).sum())
+
+    ridge = min(RIDGES, key=error) if sums["validation"][0, 0] else 1.0
+    return LoadModel(name, lookback, steps, ridge, n, mean.tolist(), scale.tolist(), solved(ridge).tolist())
+
+
+def forecast_windows(windows: DataFrame, model: LoadModel) -> DataFrame:
+    """``windows`` (with ``history`` and ``input_end``) plus ``predicted``: the loads of the next hours."""
+    mean, scale, weights = np.array(model.input_mean), np.array(model.input_scale), np.array(model.weights)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                level, x = _inputs(batch)
+                loads = (weights[0] + (x - mean) / scale @ weights[1:]) * level
+                loads = pa.array(loads.ravel(), from_pandas=True)
+                offsets = pa.array(np.arange(batch.num_rows + 1) * model.steps, pa.int32())
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, loads)], names=[*batch.schema.names, "predicted"])
+
+    return windows.mapInArrow(predict, ", ".join(f"`{n}` {t}" for n, t in windows.dtypes) + ", predicted array<double>")
+
+
+def saved_load_models(spark: SparkSession, data_dir: str) -> list[LoadModel]:
+    """The model of each horizon: loaded if saved for these load readings, else fitted and saved."""
+    path = state_dir(spark, f"load-models-{table_version(spark, data_dir, 'load_readings')}", fresh=False)
+    if not is_complete(spark, path):
+        filled = cut_lineage(combined_filled(spark, data_dir))
+        models = [fit_load_model(samples_of(filled, lookback, steps, fit_windows), name, lookback, steps)
+                  for name, lookback, steps, fit_windows in P.LOAD_PRESETS]
+        spark.createDataFrame(pa.Table.from_pylist([asdict(m) for m in models])).write.mode("append").parquet(path)
+    found = {r.horizon: LoadModel(**r.asDict()) for r in spark.read.parquet(path).collect()}
+    return [found[name] for name, *_ in P.LOAD_PRESETS]
 
 
 def multi_horizon_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unscaled test predictions per horizon, origin (last input hour) and step."""
-    features = cut_lineage(combined_features(spark, data_dir))
+    """Test predictions per horizon, origin (last input hour) and step."""
+    models = saved_load_models(spark, data_dir)
+    filled = cut_lineage(combined_filled(spark, data_dir))
     out = None
-    for name, lookback, horizon, keep in P.LOAD_PRESETS:
-        samples = scaled_samples(features, lookback, horizon, keep)
-        if samples.filter(F.col("split") == "train").limit(1).count() == 0:
-            continue
-        model, cols = fit_horizon(samples)
-        test = predict_unscaled(model, cols, samples.filter(F.col("split") == "test"))
-        part = test.select(F.lit(name).alias("horizon"), F.col("input_end").alias("origin"), "step",
-                           "actual", "predicted", "last_load")
+    for m in models:
+        test = samples_of(filled, m.lookback, m.steps).filter("split = 'test'").select("input_end", "history", "targets")
+        steps = forecast_windows(test, m).select("input_end", F.posexplode(F.arrays_zip("targets", "predicted")).alias("pos", "v"))
+        part = steps.select(F.lit(m.horizon).alias("horizon"), F.col("input_end").alias("origin"), (F.col("pos") + 1).alias("step"),
+                            F.col("v.targets").alias("actual"), F.col("v.predicted").alias("predicted"))
         out = part if out is None else out.unionByName(part)
-    return out.select("horizon", "origin", "step", "actual", "predicted")
+    return out
 
 
 def load_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics per horizon, computed on the stored unscaled test predictions."""
-    preds = multi_horizon_load_model(spark, data_dir)
-    return pooled_metrics_of(preds.filter(F.col("actual").isNotNull()))
+    """Test metrics per horizon.
 
+    Stores the test predictions, and beside them the metrics and the errors by step and by lead day as JSON.
+    """
+    folder = state_dir(spark, "load-forecast-training")
+    multi_horizon_load_model(spark, data_dir).write.partitionBy("horizon").parquet(f"{folder}/predictions")
+    stored = spark.read.parquet(f"{folder}/predictions").filter("actual is not null")
+    metrics = pooled_metrics_of(stored)
+    for name, report in (("metrics", metrics), ("by_step", by_step_of(stored)), ("by_lead_day", by_lead_day_of(stored))):
+        report.coalesce(1).write.json(f"{folder}/{name}")
+    return metrics
 
-def load_forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next ``H`` hours of every region from its latest window, per horizon model.
 
-    A region's inputs are built from its last ``L`` rows alone, scaled with the region's saved
-    robust and target statistics; the per-horizon model works in scaled units, so one model
-    serves every region.
-    """
-    filled = LS.filled_of(LS.load_series_by_region(spark, data_dir))
-    full = LS.lag_features_of(filled)
-    combined = cut_lineage(combined_features(spark, data_dir))
+def forecast_latest(filled: DataFrame, models: list[LoadModel]) -> DataFrame:
+    """The next hours of every region that has a whole window; nothing older than the window counts."""
     out = None
-    for name, lookback, horizon, keep in P.LOAD_PRESETS:
-        samples = scaled_samples(combined, lookback, horizon, keep)
-        if samples.filter(F.col("split") == "train").limit(1).count() == 0:
-            continue
-        model, cols = fit_horizon(samples)
-        robust = LS.robust_scaler_of(full, lookback, horizon)
-        target = LS.target_scaler_of(full, lookback, horizon)
-        latest = LS.latest_rows_of(filled, lookback)
-        enough = latest.groupBy("region").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= lookback)
-        window = LS.lag_features_of(latest.join(enough, "region", "left_semi").select("region", "ts", "load_mw"))
-        last = window.withColumn("_rk", F.row_number().over(Window.partitionBy("region").orderBy(F.col("ts").desc()))) \
-                     .filter(F.col("_rk") == 1).drop("_rk")
-        wide = robust.groupBy("region").pivot("feature", LS.FEATURE_COLUMNS).agg(F.first(F.struct("median", "scale")))
-        scaled = last.join(wide.select("region", *[F.col(c).alias(f"_s_{c}") for c in LS.FEATURE_COLUMNS]), "region")
-        scaled = scaled.withColumns({c: (F.col(c) - F.col(f"_s_{c}.median")) / F.col(f"_s_{c}.scale")
-                                     for c in LS.FEATURE_COLUMNS}).drop(*[f"_s_{c}" for c in LS.FEATURE_COLUMNS])
-        scaled = scaled.join(target.select("region", "mean", "std"), "region")
-        steps = scaled.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-        t_ts = F.col("ts") + F.make_interval(hours=F.col("step"))
-        hs, hc = CAL.cyclic(F.hour(t_ts), 24)
-        ws, wc = CAL.cyclic(F.weekday(t_ts), 7)
-        steps = steps.withColumns({"t_hour_sin": hs, "t_hour_cos": hc, "t_weekday_sin": ws, "t_weekday_cos": wc,
-                                   "t_is_weekend": CAL.is_weekend(F.weekday(t_ts)), "target_ts": t_ts})
-        scored = predict_unscaled(model, cols, steps)
-        part = scored.select("region", F.lit(name).alias("horizon"), F.col("step").cast("int").alias("step"),
-                             "target_ts", "predicted")
+    for m in models:
+        rows = F.sort_array(F.collect_list(F.struct("ts", "load_mw")))
+        latest = LS.latest_rows_of(filled, m.lookback).groupBy("region").agg(rows.alias("rows")).filter(F.size("rows") == m.lookback)
+        windows = latest.select("region", F.element_at("rows", -1)["ts"].alias("input_end"),
+                                F.transform(F.slice("rows", 1, m.lookback - 1), lambda r: r["load_mw"]).alias("history"))
+        steps = forecast_windows(windows, m).select("region", "input_end", F.posexplode("predicted").alias("pos", "predicted"))
+        part = steps.select("region", F.lit(m.horizon).alias("horizon"), (F.col("pos") + 1).alias("step"),
+                            (F.col("input_end") + F.make_interval(hours=F.col("pos") + 1)).alias("target_ts"), "predicted")
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def persistence_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline per horizon: repeat the last input load for every step (test samples)."""
-    features = combined_features(spark, data_dir)
-    out = None
-    for name, lookback, horizon, keep in P.LOAD_PRESETS:
-        s = scaled_samples(features, lookback, horizon, keep).filter(F.col("split") == "test")
-        part = s.groupBy(F.lit(name).alias("horizon")).agg(F.avg(F.abs(F.col("actual") - F.col("last_load"))).alias("mae"))
-        out = part if out is None else out.unionByName(part)
-    return out
+def load_forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of every region from its latest window, by each horizon's saved model."""
+    return forecast_latest(LS.fill_load_gaps(spark, data_dir), saved_load_models(spark, data_dir))

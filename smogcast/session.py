@@ -63,6 +63,12 @@ def state_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     return root.rstrip("/") + "/smogcast/" + name
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end: Spark's commit marker is there."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def cut_lineage(df, spark: SparkSession | None = None):
     """Materialise ``df`` reliably (``checkpoint``) so later stages do not recompute it.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogcast.functions import presets as P
@@ -110,6 +111,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that has no fixed schema here (schema taken from the files)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A tag that changes whenever one of the table's files is added, removed or rewritten."""
+    file = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, data_dir, name).select(F.xxhash64(*file).alias("file")).distinct()
+    n, total = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{n}-{total or 0}"
