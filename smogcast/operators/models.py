@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.functions import presets as P
+from smogcast.session import is_complete
 
 MODEL_CLASSES = {
     "DecisionTreeRegressionModel": DecisionTreeRegressionModel,
@@ -90,30 +91,26 @@ class Bundle:
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/model")
+        if self.dictionary is not None:
+            self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+        # Written last: a bundle counts as saved once this part is there.
         spark = SparkSession.getActiveSession()
         meta = {"features": self.features, "settings": self.settings, "metrics": self.metrics,
                 "model_class": type(self.model).__name__}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
              .write.mode("overwrite").text(f"{path}/meta")
-        if self.dictionary is not None:
-            self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         model = MODEL_CLASSES[meta["model_class"]].load(f"{path}/model")
-        try:
-            dictionary = spark.read.parquet(f"{path}/dictionary")
-        except Exception:
-            dictionary = None
+        saved = f"{path}/dictionary"
+        dictionary = spark.read.parquet(saved) if is_complete(spark, saved) else None
         return cls(model, meta["features"], meta["settings"], meta["metrics"], dictionary)
 
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/meta/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+    return is_complete(spark, f"{path}/meta")
 
 
 def importances_table(spark: SparkSession, model, features: Sequence[str]) -> DataFrame:

@@ -67,6 +67,30 @@ def largest_remainder(total: int, sizes: dict) -> dict:
     return quota
 
 
+def shared_out(sizes: dict, totals: Sequence[int]) -> dict:
+    """Split every group over parts of the given ``totals``: ``{group: [rows in each part]}``.
+
+    Each count is its proportional share rounded down or up, and all sums are exact. A line of the table
+    never has just one share that is not whole, so such shares lie on cycles; moving rows along a cycle, up
+    and down in turn, makes one of them whole and keeps every sum.
+    """
+    n = sum(sizes.values())
+    cells = {(k, j): size * total for k, size in sorted(sizes.items()) for j, total in enumerate(totals)}  # in n-ths
+    while uneven := [c for c, v in cells.items() if v % n]:
+        line, cell, seen, path = (0, uneven[0][0]), None, {}, []
+        while line not in seen:
+            seen[line] = len(path)
+            axis, at = line
+            cell = next(c for c in uneven if c != cell and c[axis] == at)
+            path.append(cell)
+            line = (1 - axis, cell[1 - axis])
+        cycle = path[seen[line]:]
+        moved = min(*(n - cells[c] % n for c in cycle[::2]), *(cells[c] % n for c in cycle[1::2]))
+        for i, c in enumerate(cycle):
+            cells[c] += -moved if i % 2 else moved
+    return {k: [cells[k, j] // n for j in range(len(totals))] for k in sizes}
+
+
 def label_by_cuts(df: DataFrame, group_col: str, order_cols: Sequence[str], bounds: dict,
                   labels: Sequence[str]) -> Column:
     """Label = first of ``labels`` whose cut key the row's key does not exceed; else the last.

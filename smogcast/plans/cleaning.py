@@ -72,10 +72,8 @@ def write_capped_panel(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per rule and column in one aggregate over the panel, laid out long."""
     panel = ingest_observations(spark, data_dir)
-    ranged = C.null_out_of_range(panel)
     # Keep the raw values beside the ranged ones so one pass counts every rule.
-    raw = panel.select(*KEY, *[F.col(c).alias(f"raw__{c}") for c in RANGED])
-    both = ranged.join(raw, KEY)
+    both = C.null_out_of_range(panel.withColumns({f"raw__{c}": F.col(c) for c in RANGED}))
     aggs = [F.count(F.lit(1)).alias("rows__all")]
     for c, (lo, hi) in P.VALID_RANGES.items():
         aggs.append(F.count_if(C.out_of_range(F.col(f"raw__{c}"), lo, hi)).alias(f"out_of_range__{c}"))

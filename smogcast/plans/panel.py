@@ -118,17 +118,18 @@ def missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _duplicate_stats(df: DataFrame, feed: str) -> DataFrame:
-    keys = (df.groupBy(*KEY).agg(F.count(F.lit(1)).alias("c"))
-              .agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("c") > 1).alias("repeated_keys")))
-    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-                .agg(F.sum(F.col("c") - 1).alias("identical_repeats")))
+    # Rows of one station, hour and delivery time are copies of each other.
+    deliveries = df.groupBy(*KEY, "fetched_at").agg(F.count(F.lit(1)).alias("c"))
+    keys = (deliveries.groupBy(*KEY).agg(F.sum("c").alias("c"), F.sum(F.col("c") - 1).alias("copies"))
+                      .agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("c") > 1).alias("repeated_keys"),
+                           F.sum("copies").alias("identical_repeats")))
     delay_us = F.expr("timestampdiff(MICROSECOND, ts, fetched_at)")
     late = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay_us > F.lit(24 * 3600 * 1_000_000)).alias("late_rows"),
         (F.max(delay_us) / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours"),
     )
-    return (side_by_side(late, keys, copies)
+    return (side_by_side(late, keys)
                 .select(F.lit(feed).alias("feed"), "rows", "keys", "repeated_keys",
                         F.coalesce("identical_repeats", F.lit(0)).cast("bigint").alias("identical_repeats"),
                         "late_rows", "max_delay_hours"))

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from smogcast.functions import aqi as AQ
 from smogcast.functions import bands as B
 from smogcast.functions import presets as P
-from smogcast.operators.encoding import apply_dictionary, fit_dictionary
+from smogcast.operators.encoding import apply_dictionary
 from smogcast.operators.models import finite_or_zero
-from smogcast.plans.forecast import Scorer, model_scorer, serving_bundle
-from smogcast.plans.panel import ingest_observations
+from smogcast.plans.forecast import Scorer, scorer_and_codes
 from smogcast.sources.tables import read_table
 
 FIELDS = [name for name, _, _ in P.SCENARIO_RANGES]
@@ -93,9 +92,7 @@ def scored_scenarios(filled: DataFrame, stations: DataFrame, dictionary: DataFra
 
 def whatif_scores(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
     filled = fill_sparse_scenarios(spark, data_dir)
-    dictionary = fit_dictionary(ingest_observations(spark, data_dir), ["city", "state"])
-    if scorer is None:
-        scorer = model_scorer(serving_bundle(spark, data_dir))
+    scorer, dictionary = scorer_and_codes(spark, data_dir, scorer)
     return scored_scenarios(filled, read_table(spark, data_dir, "stations"), dictionary, scorer)
 
 

@@ -85,7 +85,7 @@ def stratified_split_of(rows: DataFrame, seed: int = P.SEED, stratify: bool = Tr
     """Seeded random split with exact part sizes; strata keep their overall share per part.
 
     Rows are ordered within each stratum by a seeded hash of the key; each stratum's quota per part
-    comes from largest remainders, so every stratum is within one row of its proportional share.
+    is its proportional share rounded down or up.
     """
     spark = rows.sparkSession
     st = _strata(rows, stratify).withColumn("_h", S.seeded_hash(KEY, seed))
@@ -93,14 +93,12 @@ def stratified_split_of(rows: DataFrame, seed: int = P.SEED, stratify: bool = Tr
     n = sum(sizes.values())
     n_test = math.ceil(test_size * n)
     n_val = math.ceil(validation_size / (1 - test_size) * (n - n_test))
-    q_test = S.largest_remainder(n_test, sizes)
-    q_val = S.largest_remainder(n_val, sizes)
     cut_rows = []
-    for s in sizes:
-        if q_test[s] > 0:
-            cut_rows.append((s, "test", q_test[s]))
-        if q_val[s] > 0:
-            cut_rows.append((s, "validation", q_test[s] + q_val[s]))
+    for s, (test, validation, _) in S.shared_out(sizes, [n_test, n_val, n - n_test - n_val]).items():
+        if test > 0:
+            cut_rows.append((s, "test", test))
+        if validation > 0:
+            cut_rows.append((s, "validation", test + validation))
     cuts = spark.createDataFrame(cut_rows, "_stratum int, cut string, rank long")
     keys = S.cut_keys(st, "_stratum", ["_h", *KEY], S.hash_bucket(F.col("_h")), cuts) if cut_rows else {}
     bounds = {s: [keys.get((s, "test")), keys.get((s, "validation"))] for s in sizes}

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogcast.functions import presets as P
+from smogcast.operators.splits import shared_out
 from smogcast.plans import splits as sp
 from tests.oracle import assert_matches, duck
 
@@ -55,6 +56,13 @@ def test_stratified_sizes_and_shares(spark):
     assert out.join(again, ["station_id", "ts"]).filter(out.split != again.split).count() == 0
 
 
+@pytest.mark.parametrize("sizes,totals", [([1, 1, 1], [1, 1, 1]), ([1] * 5 + [100] * 3, [46, 46, 213]), ([7, 0, 300], [47, 47, 213]), ([], [0, 0, 0])])
+def test_small_strata_get_their_share(sizes, totals):
+    got = shared_out(dict(enumerate(sizes)), totals)
+    assert [sum(got[i]) for i in got] == sizes and (not sizes or [sum(c) for c in zip(*got.values())] == totals)
+    assert all(abs(got[i][j] - sizes[i] * t / sum(sizes)) < 1 for i in got for j, t in enumerate(totals))
+
+
 def test_capped_sample_exact(spark):
     rows = _rows(spark, 1000)
     got = sp.capped_sample_of(rows, cap=100).filter("_keep")
