@@ -267,3 +267,7 @@ SERVING_FEATURES = [
 # Settings of the boosted serving model fitted when no tuned bundle is supplied.
 SERVING_MODEL_PARAMS = {"maxIter": 60, "maxDepth": 8, "stepSize": 0.1, "subsamplingRate": 0.8,
                         "featureSubsetStrategy": "0.8", "seed": SEED}
+
+# Features derived from readings, places and dates by rule.
+DERIVED_FEATURES = ["humidity_category", "wind_category", "is_raining", "heavy_rain", "aqi_category",
+                    "pm25_category_india", "festival_period", "crop_burning_season"]

@@ -18,6 +18,7 @@ from smogcast.operators.encoding import apply_dictionary, fit_dictionary
 from smogcast.operators.order_stats import interpolated_quantiles
 from smogcast.operators.ranking import fractional_rank
 from smogcast.plans.panel import ingest_observations
+from smogcast.session import state_dir
 from smogcast.sources.tables import read_table
 
 KEY = ["station_id", "ts"]
@@ -207,6 +208,46 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(cleaned, read_table(spark, data_dir, "cities"), dictionary)
 
 
+def feature_family(name: str) -> str:
+    """The kind of an added feature, told by its name."""
+    if name.endswith("_encoded"):
+        return "encoded"
+    if name.endswith(("_sin", "_cos")):
+        return "cyclical"
+    return "derived" if name in P.DERIVED_FEATURES else "datetime"
+
+
+def added_columns(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per column of ``after``: whether ``before`` lacks it, its family, and how many rows fill it."""
+    filled = after.agg(*[F.count(F.col(c)).alias(c) for c in after.columns])
+    rows = []
+    for c in after.columns:
+        added = c not in before.columns
+        rows.append(F.struct(F.lit(c).alias("feature"), F.lit(added).alias("added"),
+                             F.lit(feature_family(c) if added else "input").alias("family"), F.col(c).alias("filled")))
+    return filled.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def feature_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feature stage added to the cleaned panel; a summary by family is stored as JSON beside the rows."""
+    from smogcast.plans.cleaning import clean_observations
+
+    cleaned = clean_observations(spark, data_dir)
+    dictionary = fit_dictionary(cleaned, ["city", "state"])
+    table = build_feature_table(cleaned, read_table(spark, data_dir, "cities"), dictionary)
+    folder = state_dir(spark, "feature-stage-report")
+    added_columns(cleaned, table).write.parquet(f"{folder}/columns")
+    stored = spark.read.parquet(f"{folder}/columns")
+    families = stored.filter("added").groupBy("family").agg(F.sort_array(F.collect_list("feature")).alias("names"))
+    by_family = families.agg(F.map_from_entries(F.collect_list(F.struct("family", "names"))).alias("added_by_family"))
+    rows = stored.filter("feature = 'station_id'").select(F.col("filled").alias("rows"))
+    before, after = len(cleaned.columns), len(table.columns)
+    side_by_side(rows, by_family).select(
+        "rows", F.lit(before).alias("columns_before"), F.lit(after).alias("columns_after"),
+        F.lit(after - before).alias("new_columns"), "added_by_family").write.json(f"{folder}/summary")
+    return stored
+
+
 def _oracle_sql():
     from smogcast.plans.panel import OBSERVATION_PANEL_SQL as PANEL
 

@@ -48,3 +48,16 @@ def test_rounded_mean_keeps_unrounded_category(spark):
     df = spark.createDataFrame([(50.04,)], "a double")
     r = df.select(AQ.round1(F.col("a")).alias("r"), B.indian_category(F.col("a"))["category"].alias("c")).first()
     assert r.r == 50.0 and r.c == "Satisfactory"
+
+
+def test_stage_report_tells_what_was_added(spark, sf001):
+    before = spark.createDataFrame([(1, 2.0), (2, None)], "station_id long, pm10 double")
+    after = before.withColumns({"hour_sin": F.lit(0.5), "heavy_rain": F.lit(None).cast("int"), "city_encoded": F.lit(1), "season": F.lit("Winter")})
+    got = {r.feature: (r.added, r.family, r.filled) for r in features.added_columns(before, after).collect()}
+    assert got == {"station_id": (False, "input", 2), "pm10": (False, "input", 1), "hour_sin": (True, "cyclical", 2),
+                   "heavy_rain": (True, "derived", 0), "city_encoded": (True, "encoded", 2), "season": (True, "datetime", 2)}
+    whole = {r.feature: r for r in features.feature_stage_report(spark, sf001).collect()}
+    assert whole["station_id"].filled == features.ingest_observations(spark, sf001).count()
+    for job in (features.calendar_features, features.seasonal_flags, features.weather_bands, features.pollution_bands):
+        assert all(whole[c].added for c in job(spark, sf001).columns if c not in KEY)
+    assert whole["city_encoded"].family == whole["state_encoded"].family == "encoded"
