@@ -259,7 +259,7 @@ SERVING_FEATURES = [
     "aerosol_optical_depth",
     "relative_humidity_2m", "dew_point_2m", "pressure_msl", "surface_pressure", "cloud_cover",
     "cloud_cover_low", "cloud_cover_mid", "cloud_cover_high", "wind_speed_10m", "wind_gusts_10m",
-    "wind_direction_10m", "is_day",
+    "wind_direction_10m", "is_day", "precipitation", "is_raining", "heavy_rain",
     "latitude", "longitude", "city_encoded", "state_encoded",
     "year", "month", "day", "hour", "quarter", "week_of_year", "is_weekend",
 ]

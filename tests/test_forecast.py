@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from smogcast.functions import aqi as AQ
+from smogcast.functions import presets as P
 from smogcast.plans import forecast as fc
 from smogcast.plans import scenarios as sc
 from tests.oracle import assert_matches, duck
@@ -95,3 +96,16 @@ def test_whatif_floor(spark, sf01):
     joined = out.join(filled, "scenario_id").withColumn("idx", AQ.indian_aqi(F.col("pm2_5"), F.col("pm10")))
     assert joined.filter(F.col("aqi") < F.round("idx", 1) - 0.05).count() == 0
     assert out.count() == filled.count()
+
+
+def test_every_model_feature_reaches_the_scorer(spark, sf001, sf01):
+    def checked(df):
+        assert set(P.SERVING_FEATURES) <= set(df.columns)
+        return formula(df)
+
+    def rainy(df):
+        assert df.filter("precipitation > 0").count() > 0 and df.filter("dew_point_2m <> 0").count() > 0
+        return checked(df)
+
+    assert fc.forecast_hours(spark, sf001, scorer=checked).count() > 0
+    assert sc.whatif_scores(spark, sf01, scorer=rainy).count() > 0
