@@ -1,7 +1,10 @@
 import os
 import shutil
 
+import pytest
+
 from smogcast.plans import incremental, panel
+from smogcast.sources.tables import read_table
 from smogcast.streaming import ingest_stream
 from tests.oracle import assert_matches, duck
 
@@ -17,6 +20,28 @@ def test_merge_equals_full_build(spark, sf01, tmp_path):
     assert_matches(again, duck(panel.OBSERVATION_PANEL_SQL, sf01), KEY)
 
 
+def test_merge_stopped_between_delete_and_move(spark, sf01, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    swap = incremental._swap_in
+
+    def stop(spark, staging, path):
+        # The replaced months are gone and the new files not there yet when the second merge ends.
+        if os.path.isdir(path):
+            for month in os.listdir(staging):
+                if month.startswith("month="):
+                    shutil.rmtree(os.path.join(path, month), ignore_errors=True)
+            raise KeyboardInterrupt
+        swap(spark, staging, path)
+
+    monkeypatch.setattr(incremental, "_swap_in", stop)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.merge_late_readings(spark, sf01, state=state)
+    monkeypatch.undo()
+    late = [read_table(spark, sf01, t).where("fetched_at >= timestamp_ntz'2025-06-01 00:00:00'") for t in ("weather_hourly", "air_quality_hourly")]
+    incremental.merge_feed_rows(spark, sf01, state, *late)
+    assert_matches(incremental.read_panel(spark, state), duck(panel.OBSERVATION_PANEL_SQL, sf01), KEY)
+
+
 def test_merge_odd_rows(spark, odd, tmp_path):
     merged = incremental.merge_late_readings(spark, odd, cutoff="2024-01-01 00:00:00", state=str(tmp_path / "s"))
     assert_matches(merged, duck(panel.OBSERVATION_PANEL_SQL, odd), KEY)
