@@ -23,8 +23,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those left without text go."""
-    cut = line_dedup.drop_common_lines(docs.select(*COLUMNS))
+    """Documents with each line that ten or more of them share left only where it occurs first.
+
+    So one of many copies stays whole. Those left without text go.
+    """
+    cut = line_dedup.drop_common_lines(docs.select(*COLUMNS), keep_first=True)
     return cut.where("n_dropped = 0 or trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from smogcast.llm import bpe, fingerprints, html_text, licenses, line_dedup, mixing, ngram_join, quality, vector_links, warc
 from smogcast.llm.common import as_uri
 
@@ -59,6 +60,14 @@ def test_common_lines_go_from_every_document(docs):
     assert first[9] == 0 and first[20 - 10] == 1
 
 
+def test_one_of_many_copies_stays(spark):
+    copied = "\n".join(_words(i, 12) for i in range(5))
+    rows = [(i, copied if i < 12 else f"{_words(i + 50, 30)}\n{_words(1, 12)}", "en", "web", 1) for i in range(15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cut = corpus_pipeline.cut_common_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: copied} | {i: _words(i + 50, 30) for i in range(12, 15)}
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(i, _words(i, 5 + i % 50), "abcde"[min(i % 11, 4)]) for i in range(2000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
