@@ -2,8 +2,9 @@
 
 The standard library's parser streams through a page once. Its events give lines (blocks of text between
 block-level tags), each with its text-to-tag ratio and the elements around it. What menus, headers,
-footers, sidebars, notices, adverts, forms, scripts and comments hold is left out at once. The ratios of
-the other lines are smoothed with a Gaussian and split by a threshold between their two clusters; the
+footers, sidebars, notices, adverts, forms, scripts and comments hold is left out. But forms, and blocks
+that only a class, id or role marks, may also wrap the whole page: one that holds the main element or most
+of the dense text stays. The ratios of the other lines are smoothed with a Gaussian and split by a threshold between their two clusters; the
 lines above it are dense text and show which element is the content region. All of that region's lines
 make up the result, short ones too, so headings and one-word paragraphs stay.
 
@@ -25,13 +26,17 @@ from pyspark.sql import functions as F
 from smogcast.llm.common import read_table
 
 #: Elements that never hold main text.
-LEFT_OUT = frozenset("nav footer aside form script style noscript template head title button select option textarea iframe object svg canvas dialog menu".split())
-#: Words in a class, id or role that mark such elements when the tag doesn't.
+LEFT_OUT = frozenset("nav footer aside script style noscript template head title button select option textarea iframe object svg canvas dialog menu".split())
+#: Elements that a head can hold; any other ends it, as its end tag is optional.
+IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
+#: Classes, ids and roles that mark such elements when the tag doesn't, alone or joined as in "cookie-banner".
 MARKS = frozenset(
     "ad ads adv advert adverts advertisement sponsor sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs footer contentinfo complementary search cookie cookies consent gdpr notice alert popup modal newsletter subscribe "
     "comment comments disqus share sharing social related recommended widget pagination".split()
 )
+#: Those of them whose text may be longer than the page's own.
+LONG_MARKS = frozenset("comment comments disqus cookie cookies consent gdpr related recommended".split())
 #: Elements that can be a content region.
 REGIONS = frozenset("html body main article section div td table".split())
 #: Elements that go on within a line.
@@ -42,15 +47,18 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Share of the dense text that an element must hold to be the region.
 MOST = 0.8
+#: The same for a form or marked block with an article in it to stay.
+WITH_ARTICLE = 0.5
 
 
 class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool]] = []  # tags that leave out or enclose, and whether they leave out
-        self.around: list[int] = []  # numbers of the open regions
-        self.kinds: list[str] = []  # tag of each region by number
+        self.open: list[tuple[str, bool, bool]] = []  # tags that leave out or enclose, whether they leave out, and whether they have a number
+        self.around: list[int] = []  # numbers of the open regions and wrappers
+        self.kinds: list[str] = []  # tag of each of these by number
+        self.wrappers: dict[int, bool] = {}  # forms and marked blocks by number, and whether they may be long
         self.silent = 0
         self.parts: list[str] = []
         self.tags = 0
@@ -61,43 +69,60 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts.clear()
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+            self.silent -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in INLINE and not attrs:
             return
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
-        out = tag in LEFT_OUT or tag == "header" and "article" not in (t for t, _ in self.open)
+        out = tag in LEFT_OUT or tag == "header" and "article" not in (t for t, _, _ in self.open)
+        wrapper, long = tag == "form", False
         if attrs and not out and tag not in ("html", "body", "main", "article"):
             named = dict(attrs)
-            words = re.split(r"[^a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())
-            hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
-            out = hidden or not MARKS.isdisjoint(words)
-        if out or tag in REGIONS:
-            self.open.append((tag, out))
+            names = [re.findall(r"[a-z]+", name) for k in ("class", "id", "role") for name in (named.get(k) or "").lower().split()]
+            marks = {word for words in names if MARKS.issuperset(words) for word in words}
+            out = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
+            if tag in INLINE:
+                out = out or bool(marks)
+            else:
+                wrapper, long = wrapper or bool(marks), not marks.isdisjoint(LONG_MARKS)
+        numbered = tag in REGIONS or wrapper and not out
+        if out or numbered:
+            self.open.append((tag, out, numbered))
             self.silent += out
-            if tag in REGIONS:
+            if numbered:
+                if wrapper:
+                    self.wrappers[len(self.kinds)] = long
                 self.around.append(len(self.kinds))
                 self.kinds.append(tag)
-        elif any(t == tag for t, _ in self.open):
-            self.open.append((tag, False))  # so that its end tag does not close the outer one
+        elif any(t == tag for t, _, _ in self.open):
+            self.open.append((tag, False, False))  # so that its end tag does not close the outer one
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        if any(t == tag for t, _ in self.open):
+        if any(t == tag for t, _, _ in self.open):
             while True:
-                closed, out = self.open.pop()
+                closed, out, numbered = self.open.pop()
                 self.silent -= out
-                if closed in REGIONS:
+                if numbered:
                     self.around.pop()
                 if closed == tag:
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent and not data.isspace():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
 
@@ -120,13 +145,35 @@ def _dense(lines: list[tuple[str, int, tuple[int, ...]]], sigma: float = 1.0) ->
     return smooth >= threshold
 
 
+def _left_out(parser: _Lines) -> set[int]:
+    """Forms and marked blocks that do not hold the page's content."""
+    if not parser.wrappers or not parser.lines:
+        return set()
+    weight: dict[int, int] = defaultdict(int)
+    inside: dict[int, set[str]] = defaultdict(set)
+    total = 0
+    for (text, _, around), dense in zip(parser.lines, _dense(parser.lines)):
+        total += len(text) * int(dense)
+        for i, n in enumerate(around):
+            if n in parser.wrappers:
+                weight[n] += len(text) * int(dense)
+                inside[n].update(parser.kinds[m] for m in around[i + 1 :])
+
+    def stays(n: int, long: bool) -> bool:
+        least = 1 if long else WITH_ARTICLE if "article" in inside[n] else MOST
+        return "main" in inside[n] or weight[n] >= least * total
+
+    return {n for n, long in parser.wrappers.items() if not stays(n, long)}
+
+
 def extract_text(html: str) -> str:
     """The main text: the lines of the content region, one space apart."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    out = _left_out(parser)
+    lines = [x for x in parser.lines if out.isdisjoint(x[2])]
     if not lines:
         return ""
     articles = {n for n, kind in enumerate(parser.kinds) if kind in ("article", "main")}

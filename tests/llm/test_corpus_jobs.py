@@ -127,6 +127,18 @@ def test_main_text_of_pages():
     long = "".join(f"<p>{_words(i, 60)}</p>" for i in range(5))
     plain = f"<body><div><a>x</a><a>y</a></div><div>{long}</div><div class='comments'><p>{_words(9, 50)}</p></div><div><a>z</a></div></body>"
     assert html_text.extract_text(plain) == " ".join(_words(i, 60) for i in range(5))
+    text = " ".join(_words(i, 60) for i in range(5))
+    menu = "<div class='nav-menu'><a>x</a><a>y</a></div>"
+    for wrapped in (
+        f"<html><head><title>T</title><meta charset='utf-8'><body>{menu}{long}</body></html>",
+        f"<head><title>T</title>{menu}<div>{long}</div>",
+        f"<body><form action='/'><input name='state'>{menu}<div>{long}</div></form></body>",
+        f"<body><div class='page has-sidebar'>{menu}<div>{long}</div><div class='sidebar'><p>{_words(9, 20)}</p></div></div></body>",
+        f"<body><div class='banner'>{menu}<main>{long}</main></div><p>{_words(8, 200)}</p></body>",
+        f"<body><form>{menu}<article>{long}</article></form><form><p>{_words(9, 50)}</p></form></body>",
+        f"<body><article>{long}</article><div class='comments'><article>{_words(7, 2000)}</article></div></body>",
+    ):
+        assert html_text.extract_text(wrapped) == text
     assert html_text.extract_text("") == "" and html_text.extract_text("<p> </p><!-- x -->") == ""
 
 
