@@ -3,7 +3,8 @@
 Each line becomes a 16-byte hash of its key (outer white space stripped, A-Z lower-cased). The
 hashes are range-partitioned and sorted by hash, document and position, so a task reads the
 occurrences of a line one after another and holds only a counter and the first occurrence. A very
-common line spans several ranges; their counts are added up. The result is one compressed keep
+common line spans several ranges; their counts are added up. No range ends within a document's occurrences
+of a line, so none counts twice. The result is one compressed keep
 bitmap per document, not text.
 
 Documents are told apart by ``doc_id`` and text together: exactly repeated rows count as one
@@ -100,7 +101,7 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: bool = F
     lines = stored(docs.mapInArrow(_line_keys, "key binary, doc_id long, text_hash long, pos int"), "line-keys")
     order = ["key", *_DOC, "pos"]
     runs = (
-        lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        lines.repartitionByRange("key", *_DOC).sortWithinPartitions(*order)
         .mapInArrow(partial(_count_runs, min_docs=min_docs), "key binary, docs long, doc_id long, text_hash long, pos int")
         .groupBy("key").agg(F.sum("docs").alias("docs"), F.min(F.struct(*_DOC, "pos")).alias("first"))
         .where(F.col("docs") >= min_docs)

@@ -60,6 +60,17 @@ def test_common_lines_go_from_every_document(docs):
     assert first[9] == 0 and first[20 - 10] == 1
 
 
+def test_a_repeated_line_counts_once_per_document(spark):
+    rows = [(1, "again\n" * 5000 + "end"), (2, "again\nother")]
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would join the small ranges
+    try:
+        got = line_dedup.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=3).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert {r.doc_id: (r.text, r.n_dropped) for r in got} == {i: (text, 0) for i, text in rows}
+
+
 def test_one_of_many_copies_stays(spark):
     copied = "\n".join(_words(i, 12) for i in range(5))
     rows = [(i, copied if i < 12 else f"{_words(i + 50, 30)}\n{_words(1, 12)}", "en", "web", 1) for i in range(15)]
