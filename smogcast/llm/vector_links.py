@@ -5,8 +5,8 @@
    clearly nearer to it, so few edges lead everywhere. The lists a vector got in its shards are united.
 3. Every vector is searched for in the shards of its nearest clusters: greedily from their medoids, then over
    all graph neighbours as long as they are in range. Only exact cosines in double precision count as links.
-4. A sample of vectors is compared with all others; while too few links were found, more clusters are
-   searched.
+4. A sample of vectors is compared with all others; while too small a share of a vector's links was found on
+   average, more clusters are searched, from more starts. Large groups are averaged apart, so they do not hide what others miss.
 
 The search returns numbers of links and enough links to hold components together, never all pairs of a group.
 
@@ -18,6 +18,7 @@ columns take no part.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,14 @@ SHARD = 1500
 #: Vectors that the cluster centres are fitted on, and the most centres.
 FIT_VECTORS = 10_000
 CENTRES = 1000
-#: Vectors compared with all others to measure recall, and the recall to reach.
-AUDITED = 200
+#: Vectors of each kind compared with all others to measure recall, and the recall to reach.
+AUDITED = 400
 RECALL = 0.98
 EDGES = 24
 #: Nearest clusters in which a vector is searched for at first.
 REACH = 5
+#: Rows of a shard that a search can start from at first.
+STARTS = 16
 NEAR = 64
 
 
@@ -121,9 +124,12 @@ def _build(shard: pa.Table) -> pa.Table:
     return pa.table({"vec_id": np.r_[ids[a], ids[b]], "neighbour": np.r_[ids[b], ids[a]]})
 
 
-def range_search(queries: np.ndarray, x: np.ndarray, edges: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row of ``x``) in range: greedy from the medoids, then on through neighbours in range."""
-    starts = np.unique([(x @ m).argmax() for m in (x.mean(0), *x[:: max(1, len(x) // 16)])])
+def range_search(queries: np.ndarray, x: np.ndarray, edges: np.ndarray, threshold: float, n_starts: int | None = STARTS) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row of ``x``) in range: greedy from the medoids, then on through neighbours in range.
+
+    Without ``n_starts`` every row is a start.
+    """
+    starts = np.unique([(x @ m).argmax() for m in (x.mean(0), *x[:: max(1, len(x) // n_starts)])]) if n_starts else np.arange(len(x))
     at = starts[(queries @ x[starts].T).argmax(1)]
     best = np.einsum("ij,ij->i", queries, x[at])
     going = np.arange(len(queries))
@@ -160,7 +166,7 @@ def range_search(queries: np.ndarray, x: np.ndarray, edges: np.ndarray, threshol
     return tuple(np.concatenate(c) for c in zip(*links))
 
 
-def _search(threshold: float):
+def _search(threshold: float, n_starts: int | None):
     def search(group: pa.Table) -> pa.Table:
         """Numbers of links by query (``b`` null), and a star of links for each component found here."""
         role = group.column("edges").is_valid().to_numpy()
@@ -176,7 +182,7 @@ def _search(threshold: float):
             at = order[np.minimum(np.searchsorted(there, e, sorter=order), len(there) - 1)]
             at = at[there[at] == e]
             edges[i, : len(at)] = at
-        q, v = range_search(queries, x, edges, threshold)
+        q, v = range_search(queries, x, edges, threshold, n_starts)
         # Only a vector's home shard counts it, so none counts twice.
         keep = home[v] & (asked[q] != there[v])
         q, v = q[keep], v[keep]
@@ -198,17 +204,36 @@ def _search(threshold: float):
     return search
 
 
-def _recall(units: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """Share of the links of ``AUDITED`` vectors that were found."""
-    sample = units.join(counts, "vec_id", "left").orderBy(F.xxhash64("vec_id")).limit(AUDITED).select("vec_id", "unit", F.coalesce("n_links", F.lit(0)).alias("n")).toArrow()
+def _recall(units: DataFrame, counts: DataFrame, component: DataFrame, total: int, threshold: float) -> float:
+    """Mean share of its links that was found for a vector that has any: in large groups or in the rest, whichever is lower.
+
+    ``AUDITED`` vectors each are drawn from the large groups, from the others with links and from those without.
+    """
+    sizes = component.groupBy("component").count().where(F.col("count") > max(AUDITED, total // 100))
+    large = [row["component"] for row in sizes.collect()]  # at most a hundred
+    kind = F.when(F.col("component").isin(large), 0).when(F.col("n_links") > 0, 1).otherwise(2)
+    kinds = units.select("vec_id").join(counts, "vec_id", "left").join(component, "vec_id", "left")
+    kinds = stored(kinds.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("found"), kind.alias("kind")), "audit")
+    there = dict(kinds.groupBy("kind").count().collect())
+    drawn = [kinds.where(F.col("kind") == k).orderBy(F.xxhash64("vec_id")).limit(AUDITED) for k in there]
+    sample = units.join(F.broadcast(reduce(DataFrame.unionByName, drawn)), "vec_id").select("unit", "found", "kind").toArrow()
     x = _units(sample.column("unit").combine_chunks())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(int((_units(b.column("unit")) @ x.T >= threshold).sum()) for b in batches if b.num_rows)
-        yield pa.RecordBatch.from_pydict({"n": [total]})
+        n = np.zeros(len(x), np.int64)
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1000):
+                n += (_units(batch.column("unit").slice(i, 1000)) @ x.T >= threshold).sum(0)
+        yield pa.RecordBatch.from_pydict({"i": np.arange(len(x)), "n": n})
 
-    there = units.select("unit").mapInArrow(count, "n long").agg(F.sum("n")).first()[0] - len(x)
-    return sum(sample.column("n").to_pylist()) / there if there > 0 else 1.0
+    links = np.zeros(len(x), np.int64)
+    for i, n in units.select("unit").mapInArrow(count, "i long, n long").groupBy("i").agg(F.sum("n")).collect():
+        links[i] = n - 1  # without the vector itself
+    found, kind = sample.column("found").to_numpy(), sample.column("kind").to_numpy()
+    weight = np.array([there[k] for k in kind]) / np.bincount(kind)[kind]
+    shares = np.minimum(found / np.maximum(links, 1), 1)
+    parts = [(links > 0) & (kind == 0), (links > 0) & (kind > 0)]
+    return min((float(np.average(shares[p], weights=weight[p])) for p in parts if p.any()), default=1.0)
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -226,20 +251,22 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     edges = shard.groupBy("cluster", "part").applyInArrow(_build, "vec_id long, neighbour long")
     graph = stored(edges.groupBy("vec_id").agg(F.collect_set("neighbour").alias("edges")), "graph")
     nodes = shard.join(graph, "vec_id", "left").withColumn("edges", F.coalesce("edges", F.array().cast("array<long>")))
-    reach = REACH
+    reach, n_starts = REACH, STARTS
     while True:
+        if reach >= len(centres):
+            n_starts = None
         asked = _nearest_clusters(units, centres, reach)
         # The queries of a large cluster are dealt into groups, each with its own copy of the shard.
         groups = (parts * reach).cast("int")
         nodes_ = nodes.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
         asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id", F.lit(1)), groups).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)))
         asked = asked.select("vec_id", "unit", "cluster", "part", F.lit(False).alias("home"), "group", F.lit(None).cast("array<long>").alias("edges"))
-        found = stored(nodes_.select(*asked.columns).unionByName(asked).groupBy("cluster", "part", "group").applyInArrow(_search(threshold), "a long, b long, n long"), "vector-links")
+        found = stored(nodes_.select(*asked.columns).unionByName(asked).groupBy("cluster", "part", "group").applyInArrow(_search(threshold, n_starts), "a long, b long, n long"), "vector-links")
         counts = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-        if reach >= len(centres) or _recall(units, counts, threshold) >= RECALL:
+        component = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "vec_id")
+        if reach >= len(centres) or _recall(units, counts, component, total, threshold) >= RECALL:
             break
-        reach = min(2 * reach, len(centres))
-    component = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "vec_id")
+        reach, n_starts = min(2 * reach, len(centres)), 4 * n_starts
     placed = results.join(counts, "vec_id", "left").join(component, "vec_id", "left").withColumn("component_id", F.coalesce("component", "vec_id"))
     return placed.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 

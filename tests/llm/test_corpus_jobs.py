@@ -185,3 +185,17 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(found[i].n_links for i in range(300)) >= 0.9 * n.sum() and all(found[i].n_links <= n[i] for i in range(300))
     assert all(found[i].component_id == 0 and not found[i].kept for i in range(200, 300))
     assert all(found[i].n_links == 0 and found[i].kept for i in (1000, 1001, 1002, 1003, None))
+
+
+def test_copies_do_not_hide_missed_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "SHARD", 300)
+    monkeypatch.setattr(vector_links, "REACH", 1)
+    draw = np.random.default_rng(6)
+    one = draw.normal(size=(400, 32))
+    other = one + 0.4 * draw.normal(size=one.shape)
+    x = np.concatenate([one, other, np.repeat(draw.normal(size=(1, 32)), 700, axis=0)])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    n = (unit @ unit.T >= 0.9).sum(1)[:800] - 1
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = {r.vec_id: r.n_links for r in vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert n.sum() > 400 and np.mean([found[i] / n[i] for i in range(800) if n[i]]) >= 0.97
