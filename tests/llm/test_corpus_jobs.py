@@ -160,6 +160,18 @@ def test_licenses_whatever_their_spelling(spark):
     assert got[1][0] == "MIT" and got[2] == (None, ["Apache-2.0"]) and got[3] == got[4] == (None, [])
 
 
+def test_full_licenses_and_standard_notices(spark):
+    texts = dict(reversed([x for x in licenses.KNOWN_LICENSES if len(x[1]) > 600]))
+    wanted = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "BSL-1.0", "Zlib", "CC0-1.0"]
+    named = lambda text: text.replace("the copyright holder nor", "Some One nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME ONE").replace("[yyyy] [name of copyright owner]", "2020 Some One")
+    rows = [(i, "Copyright (c) 2020 Some One\n\n" + named(texts[name])) for i, name in enumerate(wanted)]
+    notice = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    rows += [(100, f"# A tool.\n#\n{notice}\n#\nimport os"), (101, "x\nThis project is licensed under the BSD 3-Clause License.")]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].license for i in range(len(wanted))] == wanted
+    assert got[100].notices == ["AGPL-3.0-or-later"] and got[101].notices == ["BSD-3-Clause"]
+
+
 def test_quality_of_held_out_documents(spark, sf01, docs):
     table = lambda name: spark.read.parquet(f"{sf01}/{name}.parquet")
     model = quality.train_quality(table("documents"), table("labels"))
