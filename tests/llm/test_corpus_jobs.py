@@ -79,6 +79,14 @@ def test_one_of_many_copies_stays(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {0: copied} | {i: _words(i + 50, 30) for i in range(12, 15)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (_words(i, 60) for i in (1, 2, 3))
+    rows = [(5, a), (5, a), (5, a + " more"), (None, a), (None, b), (None, b), (7, c), (6, c), (8, ""), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert len(got) == 5 and {(None, b), (6, c), (8, ""), (9, None)} < set(got) and [i for i, _ in got].count(5) == 1
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(i, _words(i, 5 + i % 50), "abcde"[min(i % 11, 4)]) for i in range(2000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
