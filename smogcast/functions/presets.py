@@ -253,21 +253,15 @@ TOP_FEATURES = 30
 
 SEED = 42
 
-# Features of the serving AQI model, grouped: pollutants, weather, location and codes, calendar.
+# Features of the serving AQI model, in the order it takes them.
 SERVING_FEATURES = [
-    "pm2_5", "pm10", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone", "dust",
-    "aerosol_optical_depth",
-    "relative_humidity_2m", "dew_point_2m", "pressure_msl", "surface_pressure", "cloud_cover",
-    "cloud_cover_low", "cloud_cover_mid", "cloud_cover_high", "wind_speed_10m", "wind_gusts_10m",
-    "wind_direction_10m", "is_day", "precipitation", "is_raining", "heavy_rain",
-    "latitude", "longitude", "city_encoded", "state_encoded",
-    "year", "month", "day", "hour", "quarter", "week_of_year", "is_weekend",
+    "wind_gusts_10m", "week_of_year", "state_encoded", "pm2_5", "sulphur_dioxide", "longitude", "surface_pressure",
+    "latitude", "dust", "pressure_msl", "pm10", "cloud_cover", "nitrogen_dioxide", "year", "cloud_cover_low",
+    "relative_humidity_2m", "month", "carbon_monoxide", "quarter", "wind_speed_10m", "is_day", "city_encoded", "day",
+    "ozone", "cloud_cover_high", "is_weekend", "hour", "aerosol_optical_depth", "dew_point_2m", "cloud_cover_mid",
+    "wind_direction_10m", "precipitation", "is_raining", "heavy_rain",
 ]
 
-# Settings of the boosted serving model fitted when no tuned bundle is supplied.
-SERVING_MODEL_PARAMS = {"maxIter": 60, "maxDepth": 8, "stepSize": 0.1, "subsamplingRate": 0.8,
-                        "featureSubsetStrategy": "0.8", "seed": SEED}
-
 # Features derived from readings, places and dates by rule.
 DERIVED_FEATURES = ["humidity_category", "wind_category", "is_raining", "heavy_rain", "aqi_category",
                     "pm25_category_india", "festival_period", "crop_burning_season"]

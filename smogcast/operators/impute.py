@@ -22,10 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcast.functions import presets as P
+from smogcast.session import cut_lineage
 
 IMPUTE_COLUMNS = P.WEATHER_DOUBLES + ["is_day"] + P.POLLUTANTS
 
@@ -44,8 +47,6 @@ def _distance(xr: Column, xs: Column, p: int) -> tuple[Column, Column]:
 def knn_cells(df: DataFrame, key: Sequence[str], columns: Sequence[str] = IMPUTE_COLUMNS, k: int = 5,
               grow: float = 4.0, max_rounds: int = 16) -> DataFrame:
     """``(key..., col, value)`` for every missing cell of ``columns``: its imputed value."""
-    from smogcast.session import cut_lineage
-
     spark = df.sparkSession
     key = list(key)
     columns = list(columns)
@@ -155,7 +156,9 @@ def apply_cells(df: DataFrame, cells: DataFrame, key: Sequence[str], columns: Se
     wide = cells.groupBy(*key).pivot("col", list(columns)).agg(F.first("value"))
     wide = wide.select(*key, *[F.col(c).alias(f"_imp_{c}") for c in columns])
     joined = df.join(wide, list(key), "left")
-    fills = {c: F.coalesce(F.col(c), F.col(f"_imp_{c}").cast(df.schema[c].dataType)) for c in columns}
+    # Means of a 0/1 column are rounded to it.
+    whole = {c: F.round(f"_imp_{c}") if dict(df.dtypes)[c] in ("int", "bigint") else F.col(f"_imp_{c}") for c in columns}
+    fills = {c: F.coalesce(F.col(c), whole[c].cast(df.schema[c].dataType)) for c in columns}
     return joined.withColumns(fills).drop(*[f"_imp_{c}" for c in columns])
 
 
@@ -165,42 +168,71 @@ def knn_impute_panel(df: DataFrame, key: Sequence[str] = ("station_id", "ts"),
     return apply_cells(df, cells, key, columns)
 
 
-def impute_within_months(df: DataFrame, columns: Sequence[str] = IMPUTE_COLUMNS, k: int = 5) -> DataFrame:
-    """``df`` with gaps filled from the nearest hours of the same station and month.
-
-    A block has at most 744 hours, so the cost per row stays the same however large the panel is. A
-    column without any reading in its block takes the station's mean, then the table's.
+def _near_cells(table: pa.Table, key: Sequence[str], k: int) -> pa.Table:
+    """For every gap of the rows marked ``has_gap``, its ``k`` nearest rows among the others of the table."""
+    table = table.sort_by([(c, "ascending") for c in key])
+    raw = table.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
+    ids, has_gap = table.column("_row").to_numpy(), table.column("has_gap").to_numpy()
+    donors = np.flatnonzero(~has_gap)
+    present, x = ~np.isnan(raw), np.nan_to_num(raw)
+    theirs, x_theirs = present[donors], x[donors]
+    found = []
+    for row in np.flatnonzero(has_gap):
+        both = theirs & present[row]
+        shared = both.sum(1)
+        squares = np.where(both, (x_theirs - x[row]) ** 2, 0.0).sum(1)
+        apart = np.sqrt(raw.shape[1] / np.maximum(shared, 1) * squares)
+        order = np.argsort(np.round(apart, 6), kind="stable")
+        order = order[(shared[order] > 0) & (ids[donors[order]] != ids[row])]
+        for c in np.flatnonzero(~present[row]):
+            near = order[theirs[order, c]][:k]
+            found.append((np.full(len(near), ids[row]), np.full(len(near), c), donors[near], apart[near], x_theirs[near, c]))
+    of, c, donor, apart, value = (np.concatenate(a) for a in zip(*found)) if found else [np.zeros(0)] * 5
+    out = {"_row": pa.array(of, pa.int64()), "ci": pa.array(c, pa.int32()), "apart": pa.array(apart, pa.float64()), "v": pa.array(value, pa.float64())}
+    return pa.table(out | {f"d_{n}": table.column(n).take(pa.array(donor, pa.int64())) for n in key})
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+
+
+def _mean(values: Column) -> Column:
+    return _total(values) / F.size(values)
+
+
+def knn_cells_in_blocks(df: DataFrame, key: Sequence[str], block: Sequence[str], columns: Sequence[str] = IMPUTE_COLUMNS,
+                        k: int = 5, tile: int = 4096) -> DataFrame:
+    """``(key..., col, value)`` for every missing cell, from the nearest rows with the same values in ``block``.
+
+    Distances count to six decimals, and equal ones go by key. A cell that no row of the block can serve takes
+    the column's mean in the block, or in the table; a column without any value is left out. Rows of a large
+    block are dealt to tiles, each task compares two tiles, and the nearest of all tiles are merged.
     """
-    import numpy as np
-    import pandas as pd
-
-    columns = [c for c in columns if c in df.columns]
-    whole = [c for c in columns if dict(df.dtypes)[c] in ("int", "bigint")]
-
-    def fill(block: pd.DataFrame) -> pd.DataFrame:
-        x = block[columns].to_numpy(dtype=float, na_value=np.nan)
-        gaps = np.isnan(x)
-        rows = np.flatnonzero(gaps.any(1))
-        full = np.where(gaps, 0.0, x)
-        present = (~gaps).astype(float)
-        shared = present[rows] @ present.T
-        squares = (full[rows] ** 2) @ present.T + present[rows] @ (full**2).T - 2 * full[rows] @ full.T
-        with np.errstate(divide="ignore", invalid="ignore"):
-            apart = np.where(shared > 0, np.sqrt(np.maximum(squares, 0) * len(columns) / shared), np.inf)
-        for i, row in enumerate(rows):
-            for c in np.flatnonzero(gaps[row]):
-                donors = np.flatnonzero(~gaps[:, c] & np.isfinite(apart[i]))
-                near = donors[np.argsort(apart[i, donors], kind="stable")[:k]]
-                if len(near):
-                    weights = 1 / np.maximum(apart[i, near], 1e-9)
-                    x[row, c] = weights @ x[near, c] / weights.sum()
-        return block.assign(**{c: x[:, j] for j, c in enumerate(columns)})
-
-    wide = df.withColumns({c: F.col(c).cast("double") for c in whole}).withColumn("_month", F.date_trunc("month", "ts").cast("string"))
-    filled = wide.groupBy("station_id", "_month").applyInPandas(fill, wide.schema).drop("_month")
-    station = df.groupBy(F.col("station_id").alias("_station")).agg(*[F.avg(c).alias(f"_s_{c}") for c in columns])
-    table = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
-    joined = filled.join(station, filled["station_id"].eqNullSafe(station["_station"]), "left")
-    fills = {c: F.coalesce(F.when(~F.isnan(c), F.col(c)), f"_s_{c}", F.lit(table[c]).cast("double")) for c in columns}
-    fills |= {c: F.round(fills[c]).cast(df.schema[c].dataType) for c in whole}
-    return joined.withColumns(fills).select(*df.columns)
+    key, columns = list(key), list(columns)
+    spark = df.sparkSession
+    name = F.concat_ws("\x1f", *(F.coalesce(F.col(b).cast("string"), F.lit("\x00")) for b in block))
+    rows = cut_lineage(df.select(*key, name.alias("_block"), _vector(columns).alias("x"), F.monotonically_increasing_id().alias("_row")))
+    sums = [F.avg(F.get("x", F.lit(i))).alias(f"m{i}") for i in range(len(columns))]
+    blocks = cut_lineage(rows.groupBy("_block").agg(F.ceil(F.count("*") / tile).alias("tiles"), F.array(*sums).alias("means")))
+    whole = rows.agg(*sums).first()
+
+    sized = rows.join(blocks.select("_block", "tiles"), "_block").withColumn("own", F.pmod(F.xxhash64("_row"), "tiles"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    picked = ["_block", "_row", *key, "x"]
+    gaps = F.filter(F.sequence(F.lit(0), F.lit(len(columns) - 1)), lambda i: F.get("x", i).isNull())
+    with_gaps = sized.where(F.size(gaps) > 0).select(*picked, F.col("own").alias("row_tile"), every.alias("donor_tile"), F.lit(True).alias("has_gap"))
+    donors = sized.select(*picked, every.alias("row_tile"), F.col("own").alias("donor_tile"), F.lit(False).alias("has_gap"))
+    types = dict(df.dtypes)
+    schema = ", ".join(["_row long, ci int, apart double, v double", *(f"`d_{c}` {types[c]}" for c in key)])
+    pairs = with_gaps.unionByName(donors).groupBy("_block", "row_tile", "donor_tile").applyInArrow(lambda t: _near_cells(t, key, k), schema)
+
+    near = F.slice(F.array_sort(F.collect_list(F.struct(F.round("apart", 6).alias("r"), *(f"d_{c}" for c in key), "apart", "v"))), 1, k)
+    cells = pairs.groupBy("_row", "ci").agg(near.alias("near"))
+    same = F.filter("near", lambda n: n["apart"] == 0)
+    weighted = _total(F.transform("near", lambda n: n["v"] / n["apart"])) / _total(F.transform("near", lambda n: 1 / n["apart"]))
+    cells = cells.select("_row", "ci", F.when(F.size(same) > 0, _mean(same["v"])).otherwise(weighted).alias("value"))
+
+    names = spark.createDataFrame([(i, c, whole[f"m{i}"]) for i, c in enumerate(columns)], "ci int, col string, mean double")
+    wanted = rows.select("_row", "_block", *key, F.explode(gaps).alias("ci")).join(F.broadcast(names), "ci").join(blocks.select("_block", "means"), "_block")
+    filled = wanted.join(cells, ["_row", "ci"], "left")
+    return filled.select(*key, "col", F.coalesce("value", F.get("means", "ci"), "mean").alias("value")).where("value is not null")

@@ -1,36 +1,30 @@
-"""MLlib model helpers: feature assembly, regressors, scoring and saved model bundles.
+"""Model helpers: feature assembly, regressors, scoring and saved model bundles.
 
-A *bundle* is a saved MLlib model plus the ordered feature list, settings and metrics (JSON) and
+A *bundle* is a saved model plus the ordered feature list, settings and metrics (JSON) and
 optionally code dictionaries (Parquet), so scoring jobs reload everything from one folder.
 """
 
 from __future__ import annotations
 
 import json
-import time
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.functions import presets as P
-from smogcast.session import is_complete
+from smogcast.operators.boosting import BoostedTrees
+from smogcast.session import complete_tables, is_complete, state_dir
 
 MODEL_CLASSES = {
     "DecisionTreeRegressionModel": DecisionTreeRegressionModel,
     "RandomForestRegressionModel": RandomForestRegressionModel,
     "GBTRegressionModel": GBTRegressionModel,
+    "BoostedTrees": BoostedTrees,
 }
 
 
@@ -55,23 +49,6 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features", narr
     return vec.drop(*cols)
 
 
-def make_regressor(kind: str, params: Mapping[str, Any], label: str = P.TARGET):
-    common = {"featuresCol": "features", "labelCol": label, "predictionCol": "prediction"}
-    if kind == "decision_tree":
-        return DecisionTreeRegressor(**common, **params)
-    if kind in ("random_forest", "extra_trees"):
-        return RandomForestRegressor(**common, **params)
-    if kind.startswith("boosted"):
-        return GBTRegressor(**common, **params)
-    raise ValueError(kind)
-
-
-def fit_timed(estimator, data: DataFrame):
-    start = time.perf_counter()
-    model = estimator.fit(data)
-    return model, time.perf_counter() - start
-
-
 @dataclass
 class Bundle:
     """A fitted model with everything scoring needs."""
@@ -84,33 +61,71 @@ class Bundle:
 
     def score(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Add ``out``: the model's prediction on features taken by name in the saved order."""
+        if isinstance(self.model, BoostedTrees):
+            return self.model.predict(df, self.features, out)
         vec = assemble(df, self.features, out="_features")
         model = self.model.copy()
         model.setFeaturesCol("_features").setPredictionCol(out)
         return model.transform(vec).drop("_features")
 
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
+    def save(self, spark: SparkSession, path: str) -> None:
+        if isinstance(self.model, BoostedTrees):
+            self.model.save(f"{path}/model")
+        else:
+            self.model.write().save(f"{path}/model")
         if self.dictionary is not None:
-            self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+            self.dictionary.write.parquet(f"{path}/dictionary")
         # Written last: a bundle counts as saved once this part is there.
-        spark = SparkSession.getActiveSession()
         meta = {"features": self.features, "settings": self.settings, "metrics": self.metrics,
                 "model_class": type(self.model).__name__}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-             .write.mode("overwrite").text(f"{path}/meta")
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        model = MODEL_CLASSES[meta["model_class"]].load(f"{path}/model")
+        model_class = MODEL_CLASSES[meta["model_class"]]
+        model = model_class.load(spark, f"{path}/model") if model_class is BoostedTrees else model_class.load(f"{path}/model")
         saved = f"{path}/dictionary"
         dictionary = spark.read.parquet(saved) if is_complete(spark, saved) else None
         return cls(model, meta["features"], meta["settings"], meta["metrics"], dictionary)
 
 
-def bundle_exists(spark: SparkSession, path: str) -> bool:
-    return is_complete(spark, f"{path}/meta")
+class BundleStore:
+    """Versions of a named bundle, and which of them is in service.
+
+    Versions and decisions are only ever added. A version counts once its last part is written, and the last
+    complete decision holds. So readers see whole bundles, a switch takes effect at once, and it can be
+    undone by deciding for the former version.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = state_dir(spark, f"bundles/{name}", fresh=False)
+
+    def save(self, bundle: Bundle) -> str:
+        """Save a new version and return its id; it isn't in service yet."""
+        version = uuid.uuid4().hex
+        bundle.save(self.spark, f"{self.folder}/versions/{version}")
+        return version
+
+    def put_in_service(self, version: str) -> None:
+        if not is_complete(self.spark, f"{self.folder}/versions/{version}/meta"):
+            raise ValueError(f"no complete version {version}")
+        decisions = complete_tables(self.spark, f"{self.folder}/decisions")
+        number = int(decisions[-1][:8]) + 1 if decisions else 0
+        decision = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
+        decision.write.text(f"{self.folder}/decisions/{number:08d}-{uuid.uuid4().hex[:8]}")
+
+    def in_service(self) -> str | None:
+        decisions = complete_tables(self.spark, f"{self.folder}/decisions")
+        return self.spark.read.text(f"{self.folder}/decisions/{decisions[-1]}").first()[0] if decisions else None
+
+    def load(self, version: str | None = None) -> Bundle:
+        """A version, by default the one in service."""
+        version = version or self.in_service()
+        if version is None:
+            raise LookupError(f"no bundle in service in {self.folder}")
+        return Bundle.load(self.spark, f"{self.folder}/versions/{version}")
 
 
 def importances_table(spark: SparkSession, model, features: Sequence[str]) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from smogcast.functions import presets as P
 from smogcast.operators import cleaning as C
+from smogcast.operators.impute import apply_cells, knn_cells, knn_cells_in_blocks
 from smogcast.plans.panel import ingest_observations
+from smogcast.session import cut_lineage, state_dir
 
 KEY = ["station_id", "ts"]
 RANGED = list(P.VALID_RANGES)
@@ -92,23 +94,33 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every missing reading of the capped panel with its nearest-neighbour value."""
-    from smogcast.operators.impute import knn_cells
-
-    from smogcast.session import cut_lineage
+    """Every missing reading of the capped panel from the nearest rows of the whole panel.
 
+    The search is exact and its cost per row grows with the panel; ``knn_impute_blocked`` is the form for large ones.
+    """
     return knn_cells(cut_lineage(capped_panel(spark, data_dir)), KEY)
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full cleaning chain in order; the nearest hours of a station's month fill remaining gaps."""
-    from smogcast.operators.impute import impute_within_months
-    from smogcast.session import cut_lineage
+def impute_by_month(panel: DataFrame) -> DataFrame:
+    """``KEY, col, value`` of each missing reading, from the nearest hours of the same city and month."""
+    return knn_cells_in_blocks(panel.withColumn("_month", F.date_format("ts", "yyyy-MM")), KEY, ["city", "_month"])
+
 
+def knn_impute_blocked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every missing reading of the capped panel with its value; the filled panel is saved under ``out_dir``."""
+    out_dir = out_dir or state_dir(spark, "imputed-panel")
+    panel = cut_lineage(capped_panel(spark, data_dir))
+    cells = cut_lineage(impute_by_month(panel))
+    apply_cells(panel, cells, KEY).write.parquet(f"{out_dir}/panel")
+    return cells
+
+
+def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full cleaning chain in order; remaining gaps are filled from the nearest hours of the same city and month."""
     panel = C.drop_columns(ingest_observations(spark, data_dir))
     ordered = C.clamp_negatives(C.fix_pm_order(C.null_out_of_range(panel), flag=None))
     capped = cut_lineage(C.apply_caps(ordered, C.winsor_caps(ordered)))
-    return cut_lineage(impute_within_months(capped).dropDuplicates())
+    return cut_lineage(apply_cells(capped, impute_by_month(capped), KEY).dropDuplicates())
 
 
 def _ranged_sql(panel_sql: str) -> str:

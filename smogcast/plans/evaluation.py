@@ -37,9 +37,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_of(scored_predictions(spark, data_dir))
 
 
-def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy per model within each US category of the actual value."""
-    preds = test_predictions(spark, data_dir).withColumn("category", B.us_category(F.col("actual")))
+def category_metrics_of(preds: DataFrame) -> DataFrame:
+    preds = preds.withColumn("category", B.us_category(F.col("actual")))
     per = M.regression_metrics(preds, ["model", "category"], within=[])
     totals = preds.groupBy("model").agg(F.count(F.lit(1)).alias("_total"))
     return per.join(totals, "model").select(
@@ -47,6 +46,11 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lit(100.0) * F.col("n") / F.col("_total")).alias("share"), "rmse", "mae", "r2")
 
 
+def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy per model within each US category of the actual value."""
+    return category_metrics_of(test_predictions(spark, data_dir))
+
+
 def metrics_by_city_of(preds: DataFrame, stations: DataFrame) -> DataFrame:
     with_city = preds.join(stations.select("station_id", "city"), "station_id", "left")
     per = with_city.groupBy("model", "city").agg(

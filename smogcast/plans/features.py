@@ -136,22 +136,15 @@ CORRELATION_FEATURES = ["latitude", "longitude", "is_day"] + P.WEATHER_DOUBLES +
 def correlation_table(df: DataFrame, features: list[str], target: str = P.TARGET) -> DataFrame:
     """``(feature, score)``: |Pearson r| over complete pairs; null under two pairs or a constant side.
 
-    One aggregate computes every feature's moments together.
+    One aggregate computes every feature's moments together. A deviation of 0 leaves no correlation.
     """
     aggs = []
     for f in features:
         x, y = F.col(f).cast("double"), F.col(target).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [F.corr(xs, ys).alias(f"{f}__r"), F.stddev_pop(xs).alias(f"{f}__sx"),
-                 F.stddev_pop(ys).alias(f"{f}__sy"), F.count(xs).alias(f"{f}__n")]
-    wide = df.agg(*aggs)
-    rows = []
-    for f in features:
-        ok = (F.col(f"{f}__n") >= 2) & (F.col(f"{f}__sx") > 0) & (F.col(f"{f}__sy") > 0)
-        rows.append(F.struct(F.lit(f).alias("feature"),
-                             F.when(ok, F.abs(F.col(f"{f}__r"))).alias("score")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.feature", "r.score")
+        xs, ys = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        aggs.append(F.abs(F.try_divide(F.covar_pop(x, y), F.stddev_pop(xs) * F.stddev_pop(ys))).alias(f))
+    rows = [F.struct(F.lit(f).alias("feature"), F.col(f).alias("score")) for f in features]
+    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.feature", "r.score")
 
 
 def correlation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

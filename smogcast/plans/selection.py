@@ -1,4 +1,4 @@
-"""Feature scoring over the model feature table: tree impurity importances and mutual information.
+"""Feature selection over the model feature table: five scores for each feature, and the features to train on.
 
 Candidates are the numeric columns of the feature table other than the label, the extra index and
 the station key; rows are those with a label.
@@ -6,14 +6,19 @@ the station key; rows are those with a label.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogcast.functions import presets as P
+from smogcast.operators.boosting import Settings, split_gains, training_set
 from smogcast.operators.models import assemble, importances_table
 from smogcast.operators.ranking import fractional_rank
-from smogcast.session import cut_lineage
+from smogcast.plans.features import correlation_table
+from smogcast.plans.model_table import KEY, feed_version, model_table
+from smogcast.session import cut_lineage, saved_once, state_dir
 
 EXCLUDED = {P.TARGET, "eu_aqi", "station_id"}
 NUMERIC = {"int", "bigint", "float", "double", "smallint", "tinyint"}
@@ -25,9 +30,7 @@ def candidates(table: DataFrame) -> list[str]:
 
 
 def labelled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    from smogcast.plans.features import engineer_features
-
-    table = engineer_features(spark, data_dir).filter(F.col(P.TARGET).isNotNull())
+    table = model_table(spark, data_dir).drop("split").filter(F.col(P.TARGET).isNotNull())
     return table, candidates(table)
 
 
@@ -71,8 +74,6 @@ def mutual_info_of(table: DataFrame, features: list[str], bins: int = MI_BINS) -
         for i, c in enumerate(features)])).alias("kv")).select("kv.feature", "kv.xb", "yb") \
         .filter(F.col("xb").isNotNull() & F.col("yb").isNotNull())
     joint = long.groupBy("feature", "xb", "yb").agg(F.count(F.lit(1)).alias("nxy"))
-    from pyspark.sql import Window
-
     w_f = Window.partitionBy("feature")
     joint = joint.withColumn("n", F.sum("nxy").over(w_f)) \
                  .withColumn("nx", F.sum("nxy").over(Window.partitionBy("feature", "xb"))) \
@@ -88,3 +89,82 @@ def mutual_info_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information of every candidate with the label, ranked with fractional ties."""
     table, feats = labelled_features(spark, data_dir)
     return fractional_rank(mutual_info_of(table, feats), "mutual_info", "rank")
+
+
+GAIN_ENSEMBLE = Settings(rounds=300, depth=6, rate=0.05, row_fraction=0.8, column_fraction=0.9)
+
+
+def gain_importances_of(table: DataFrame, features: list[str], settings: Settings = GAIN_ENSEMBLE) -> DataFrame:
+    """``feature, total_gain, mean_gain``: the squared error that splits on a feature save.
+
+    The sum comes from one boosted ensemble, the mean per split from another with its own seed; means add up to 1.
+    """
+    data = training_set(table, features, P.TARGET, KEY)
+    total = split_gains(data.fit(settings), features).select("feature", "total_gain")
+    mean = split_gains(data.fit(replace(settings, seed=settings.seed + 1)), features).select("feature", "mean_gain")
+    whole = F.sum("mean_gain").over(Window.partitionBy())
+    return total.join(mean.withColumn("mean_gain", F.coalesce(F.try_divide("mean_gain", whole), F.lit(0.0))), "feature")
+
+
+def boosted_gain_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and mean split gain of every candidate feature."""
+    return gain_importances_of(*labelled_features(spark, data_dir))
+
+
+def feature_scores(table: DataFrame, features: list[str]) -> dict[str, DataFrame]:
+    """``feature, score`` by each of the five methods."""
+    gains = cut_lineage(gain_importances_of(table, features))
+    return {
+        "correlation": correlation_table(table, features),
+        "mutual_info": mutual_info_of(table, features).withColumnRenamed("mutual_info", "score"),
+        "tree_importance": tree_importance_of(table, features).select("feature", F.col("importance").alias("score")),
+        "total_gain": gains.select("feature", F.col("total_gain").alias("score")),
+        "mean_gain": gains.select("feature", F.col("mean_gain").alias("score")),
+    }
+
+
+def merged_scores(scores: dict[str, DataFrame]) -> DataFrame:
+    """One row per feature: a column for each method's score, and ``mean_rank`` over the methods that score it."""
+    ranked = None
+    for method, table in scores.items():
+        one = fractional_rank(table.select("feature", "score"), "score").withColumn("method", F.lit(method))
+        ranked = one if ranked is None else ranked.unionByName(one)
+    return ranked.groupBy("feature").agg(
+        *(F.max(F.when(F.col("method") == m, F.col("score"))).alias(m) for m in scores), F.avg("rank").alias("mean_rank"))
+
+
+def chosen_features(merged: DataFrame, best: int = P.TOP_FEATURES, required: list[str] = P.REQUIRED_FEATURES) -> DataFrame:
+    """``merged`` with ``selected``, for the ``best`` features by mean rank and the required ones, and their ``position``.
+
+    Equal ranks go by name; a feature that no method scores comes last. The table has one row per feature.
+    """
+    order = [F.col("mean_rank").asc_nulls_last(), F.col("feature")]
+    place = F.row_number().over(Window.orderBy(*order))
+    chosen = merged.withColumn("selected", (place <= best) | F.col("feature").isin(required))
+    position = F.row_number().over(Window.partitionBy("selected").orderBy(*order))
+    return chosen.withColumn("position", F.when(F.col("selected"), position).cast("int"))
+
+
+def write_selection(scores: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Save each method's scores and the merged table, both with a header, and the list of selected features in order."""
+    for method, table in scores.items():
+        table.orderBy(F.desc_nulls_last("score"), "feature").coalesce(1).write.option("header", True).csv(f"{folder}/scores/{method}")
+    chosen = cut_lineage(chosen_features(merged_scores(scores)))
+    chosen.orderBy("mean_rank", "feature").coalesce(1).write.option("header", True).csv(f"{folder}/merged")
+    chosen.where("selected").orderBy("position").select("feature").coalesce(1).write.text(f"{folder}/selected")
+    return chosen
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates with their mean rank over five methods, and which of them models are trained on."""
+
+    def build() -> DataFrame:
+        chosen = write_selection(feature_scores(*labelled_features(spark, data_dir)), state_dir(spark, "feature-selection"))
+        return chosen.select("feature", "correlation", "mean_rank", "selected", "position")
+
+    return saved_once(spark, f"selected-features-{feed_version(spark, data_dir)}", build)
+
+
+def selected_features(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of the features to train on, best first."""
+    return [r["feature"] for r in select_features(spark, data_dir).where("selected").orderBy("position").collect()]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,6 +70,28 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder`` that were written to their end, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+    return [n for n in names if is_complete(spark, f"{folder}/{n}")]
+
+
+def saved_once(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table saved under ``name``, which ``build`` makes if there is none yet.
+
+    Every attempt writes to a folder of its own and counts only when complete, so neither a stop nor a
+    second job at the same time can leave half a table.
+    """
+    folder = state_dir(spark, name, fresh=False)
+    done = complete_tables(spark, folder)
+    if not done:
+        done = [uuid.uuid4().hex]
+        build().write.parquet(f"{folder}/{done[0]}")
+    return spark.read.parquet(f"{folder}/{done[0]}")
+
+
 def cut_lineage(df, spark: SparkSession | None = None):
     """Materialise ``df`` reliably (``checkpoint``) so later stages do not recompute it.
 

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from smogcast.operators.impute import IMPUTE_COLUMNS, knn_cells
+from smogcast.operators.impute import IMPUTE_COLUMNS, knn_cells, knn_cells_in_blocks
 
 
 def brute_force_cells(pdf, key, columns, k=5):
@@ -90,17 +90,58 @@ def test_clean_and_feature_tables(spark, sf001):
     assert table.count() == cleaned.count()
 
 
-def test_monthly_blocks_fill_from_the_nearest_hours(spark):
-    from datetime import datetime
+def blocks_by_brute_force(pdf, key, columns, k=5):
+    """Each block on its own, its distances to six decimals; cells without a near row take the mean."""
+    out, whole = {}, pdf[columns].mean()
+    for _, block in pdf.groupby("block", dropna=False):
+        x, keys = block[columns].to_numpy(dtype=float), list(zip(*[block[c] for c in key]))
+        for r in range(len(x)):
+            for c in np.flatnonzero(np.isnan(x[r])):
+                near = []
+                for i in range(len(x)):
+                    both = ~np.isnan(x[i]) & ~np.isnan(x[r])
+                    if i != r and both.any() and not np.isnan(x[i, c]):
+                        d = np.sqrt(len(columns) / both.sum() * ((x[i] - x[r])[both] ** 2).sum())
+                        near.append((round(d, 6), keys[i], d, x[i, c]))
+                near = sorted(near)[:k]
+                same = [v for _, _, d, v in near if d == 0]
+                if same:
+                    value = np.mean(same)
+                elif near:
+                    value = sum(v / d for *_, d, v in near) / sum(1 / d for *_, d, _ in near)
+                else:
+                    mean = block[columns[c]].mean()
+                    value = whole.iloc[c] if np.isnan(mean) else mean
+                if not np.isnan(value):
+                    out[keys[r], columns[c]] = value
+    return out
 
-    from smogcast.operators.impute import impute_within_months
 
-    # Made-up readings: station 1 has a gap with two near hours and a far one, station 2 never reports pm10.
-    rows = [(1, datetime(2025, 1, 1, h), a, b) for h, a, b in ((0, 10.0, 20.0), (1, 10.0, 22.0), (2, 90.0, 200.0), (3, 10.0, None))]
-    rows += [(2, datetime(2025, 1, 1, 0), 10.0, None), (1, datetime(2025, 2, 1, 0), 10.0, None)]
-    df = spark.createDataFrame(rows, "station_id bigint, ts timestamp_ntz, pm2_5 double, pm10 double")
-    got = {(r.station_id, r.ts.month, r.ts.hour): r.pm10 for r in impute_within_months(df, ["pm2_5", "pm10"], k=2).collect()}
-    assert abs(got[1, 1, 3] - 21.0) < 1e-6
-    mean = (20.0 + 22.0 + 200.0) / 3
-    assert abs(got[1, 2, 0] - mean) < 1e-9 and abs(got[2, 1, 0] - mean) < 1e-9
-    assert got[1, 1, 2] == 200.0
+def test_blocks_equal_brute_force(spark):
+    # Made-up readings with many ties, equal rows, a block of one row, one without a block, and an empty column.
+    rng = np.random.default_rng(11)
+    data = rng.integers(0, 4, size=(90, 5)).astype(float)
+    data[rng.random(data.shape) < 0.25] = np.nan
+    data[:, 4] = np.nan
+    data[:30, 3] = np.nan
+    pdf = pd.DataFrame(data, columns=list("abcde"))
+    pdf.insert(0, "block", ["x"] * 30 + ["y"] * 55 + ["z"] + [None] * 4)
+    pdf.insert(0, "h", rng.permutation(90))
+    pdf.insert(0, "id", np.arange(90) // 3)
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "id long, h int, block string, a double, b double, c double, d double, e double")
+    expected = blocks_by_brute_force(pdf, ["id", "h"], list("abcde"))
+    for tile in (4096, 16):
+        _compare(knn_cells_in_blocks(df, ["id", "h"], ["block"], list("abcde"), tile=tile), expected, ["id", "h"])
+    assert knn_cells_in_blocks(df.limit(0), ["id", "h"], ["block"], list("abcde")).count() == 0
+
+
+def test_filled_panel_is_saved(spark, sf001, tmp_path):
+    from smogcast.plans import cleaning
+
+    cells = cleaning.knn_impute_blocked(spark, sf001, str(tmp_path))
+    panel = spark.read.parquet(str(tmp_path / "panel"))
+    gaps = cleaning.capped_panel(spark, sf001).agg(*(F.count_if(F.col(c).isNull()) for c in IMPUTE_COLUMNS)).first()
+    assert cells.count() == sum(gaps)
+    assert panel.where(" or ".join(f"{c} is null" for c in IMPUTE_COLUMNS)).count() == 0
+    one = cells.where("col = 'pm10'").first()
+    assert panel.where((F.col("station_id") == one.station_id) & (F.col("ts") == one.ts)).first().pm10 == one.value
