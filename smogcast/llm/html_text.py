@@ -44,6 +44,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
+#: Elements of running text; what they are called says nothing about the page's parts.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Share of the dense text that an element must hold to be the region.
 MOST = 0.8
@@ -93,7 +95,7 @@ class _Lines(HTMLParser):
             out = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
             if tag in INLINE:
                 out = out or bool(marks)
-            else:
+            elif tag not in PROSE:
                 wrapper, long = wrapper or bool(marks), not marks.isdisjoint(LONG_MARKS)
         numbered = tag in REGIONS or wrapper and not out
         if out or numbered:
@@ -177,8 +179,8 @@ def extract_text(html: str) -> str:
     if not lines:
         return ""
     articles = {n for n, kind in enumerate(parser.kinds) if kind in ("article", "main")}
-    if any(not articles.isdisjoint(around) for _, _, around in lines):
-        lines = [x for x in lines if not articles.isdisjoint(x[2])]
+    if inside := [text for text, _, around in lines if not articles.isdisjoint(around)]:
+        return " ".join(inside)
     weight: dict[int, int] = defaultdict(int)
     total = 0
     for (text, _, around), dense in zip(lines, _dense(lines)):
