@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.llm.common import read_table, stored
@@ -236,6 +236,12 @@ def _recall(units: DataFrame, counts: DataFrame, component: DataFrame, total: in
     return min((float(np.average(shares[p], weights=weight[p])) for p in parts if p.any()), default=1.0)
 
 
+def _parts(placed: DataFrame, centres: np.ndarray, most: int) -> Column:
+    """Into how many parts of about ``most`` rows at most the rows of a ``cluster`` go."""
+    sizes = dict(placed.groupBy("cluster").count().collect())
+    return F.create_map(*(F.lit(x) for c in range(len(centres)) for x in (c, -(-sizes.get(c, 1) // most))))[F.col("cluster")].cast("int")
+
+
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``."""
     units = stored(unit_vectors(vectors), "unit-vectors")
@@ -244,9 +250,9 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     if total < 2:
         return results.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     centres = _centres(units, total)
-    sizes = dict(_nearest_clusters(units, centres, 1).groupBy("cluster").count().collect())
-    parts = F.create_map(*(F.lit(x) for c in range(len(centres)) for x in (c, -(-sizes.get(c, 1) // SHARD))))[F.col("cluster")]
-    shard = _nearest_clusters(units, centres, 2).withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+    placed = stored(_nearest_clusters(units, centres, 2), "placed-vectors")
+    parts = _parts(placed, centres, 2 * SHARD)
+    shard = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
     shard = stored(shard.withColumn("home", F.col("place") == 0).drop("place"), "shards")
     edges = shard.groupBy("cluster", "part").applyInArrow(_build, "vec_id long, neighbour long")
     graph = stored(edges.groupBy("vec_id").agg(F.collect_set("neighbour").alias("edges")), "graph")
@@ -257,9 +263,9 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             n_starts = None
         asked = _nearest_clusters(units, centres, reach)
         # The queries of a large cluster are dealt into groups, each with its own copy of the shard.
-        groups = (parts * reach).cast("int")
+        groups = _parts(asked, centres, SHARD)
         nodes_ = nodes.withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
-        asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id", F.lit(1)), groups).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)))
+        asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id", F.lit(1)), groups).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         asked = asked.select("vec_id", "unit", "cluster", "part", F.lit(False).alias("home"), "group", F.lit(None).cast("array<long>").alias("edges"))
         found = stored(nodes_.select(*asked.columns).unionByName(asked).groupBy("cluster", "part", "group").applyInArrow(_search(threshold, n_starts), "a long, b long, n long"), "vector-links")
         counts = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))

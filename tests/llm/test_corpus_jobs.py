@@ -161,6 +161,46 @@ def test_main_text_of_pages():
     assert html_text.extract_text("") == "" and html_text.extract_text("<p> </p><!-- x -->") == ""
 
 
+def test_whole_articles_stay():
+    long = "".join(f"<p>{_words(i, 60)}</p>" for i in range(5))
+    text = " ".join(_words(i, 60) for i in range(5))
+    article = f"<article><h1>Title</h1><p>Short lead.</p><div>{long}</div><p class='search'>Closing line.</p></article>"
+    menu = "<nav><a href='/'>Home</a></nav><div class='ad'>Buy</div>"
+    assert html_text.extract_text(f"<body>{menu}{article}<footer>f</footer></body>") == f"Title Short lead. {text} Closing line."
+    assert html_text.extract_text(f"<body>{menu}<main><h1>Top</h1>{article}</main></body>") == f"Top Title Short lead. {text} Closing line."
+    sections = f"<article><section><p>Brief.</p></section><section>{long}</section></article>"
+    assert html_text.extract_text(f"<body>{menu}{sections}</body>") == f"Brief. {text}"
+
+
+def test_shards_and_queries_stay_bounded(spark, monkeypatch):
+    # A third of the vectors lie close to one point.
+    draw = np.random.default_rng(2)
+    near = draw.normal(size=16) + 0.02 * draw.normal(size=(1000, 16))
+    rows = [(i, x.tolist()) for i, x in enumerate([*near, *draw.normal(size=(2000, 16))])]
+    most = spark.sparkContext.broadcast(200)
+    monkeypatch.setattr(vector_links, "SHARD", most.value)
+    build, search = vector_links._build, vector_links._search
+
+    def small_build(shard):
+        assert shard.num_rows <= 3 * most.value, shard.num_rows
+        return build(shard)
+
+    def small_search(*args):
+        run = search(*args)
+
+        def checked(group):
+            assert group.num_rows <= 4 * most.value, group.num_rows
+            return run(group)
+
+        return checked
+
+    monkeypatch.setattr(vector_links, "_build", small_build)
+    monkeypatch.setattr(vector_links, "_search", small_search)
+    got = {r.vec_id: r for r in vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert {got[i].component_id for i in range(1000)} == {0} and got[5].n_links >= 0.98 * 999
+
+
+
 def test_licenses_whatever_their_spelling(spark):
     mit = licenses.KNOWN_LICENSES[1][1]
     rows = [(1, "Copyright (c) 2020 Some One\n" + mit.upper().replace(",", " ")), (2, "text\nlicensed under the APACHE Licence, version 2.0\nmore"), (3, None), (4, "no licence here")]
