@@ -10,6 +10,7 @@ the rounds give the error after each round in one pass over the rows.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from smogcast.session import state_dir
 
 # Rows that one task learns from, and the most shards; beyond both, a seeded sample of the rows is learned from.
-SHARD_ROWS = 50_000
-MAX_SHARDS = 16
+SHARD_ROWS = 25_000
+MAX_SHARDS = 12
 NODES = ("shard int, round int, node int, feature int, threshold double, below int, value double, gain double, rows long")
 
 
@@ -133,33 +134,35 @@ class Ensemble:
 
     def __init__(self, nodes: dict[str, np.ndarray]):
         order = np.lexsort((nodes["node"], nodes["shard"], nodes["round"]))
-        self.nodes = {k: v[order] for k, v in nodes.items()}
-        self.root = np.flatnonzero(self.nodes["node"] == 0)
-        self.shards = len(np.unique(self.nodes["shard"]))
-        self.rounds = int(self.nodes["round"].max(initial=0))
+        nodes = {k: v[order] for k, v in nodes.items()}
+        self.root = np.flatnonzero(nodes["node"] == 0)
+        self.tree_round, self.tree_shard = nodes["round"][self.root], nodes["shard"][self.root]
+        self.rounds, self.shards = int(self.tree_round.max(initial=0)), len(np.unique(self.tree_shard))
         start = np.repeat(self.root, np.diff([*self.root, len(order)]))
-        is_leaf = self.nodes["feature"] < 0
-        self.feature = np.where(is_leaf, 0, self.nodes["feature"])
-        self.threshold = np.where(is_leaf, np.inf, self.nodes["threshold"]).astype(np.float64)
-        self.below = np.where(is_leaf, np.arange(len(order)), start + self.nodes["below"])
-        self.value = self.nodes["value"]
+        is_leaf = nodes["feature"] < 0
+        self.feature = np.where(is_leaf, 0, nodes["feature"]).astype(np.int16)
+        self.threshold = np.where(is_leaf, np.inf, nodes["threshold"]).astype(np.float32)
+        self.below = np.where(is_leaf, np.arange(len(order)), start + nodes["below"]).astype(np.int32)
+        self.value = nodes["value"]
         # Children follow their parents, so depths settle in one sweep.
-        depth = np.zeros(len(order), np.int64)
+        depth = np.zeros(len(order), np.int16)
         for i in np.flatnonzero(~is_leaf):
             depth[self.below[i] : self.below[i] + 2] = depth[i] + 1
         self.depth = np.maximum.reduceat(depth, self.root) if len(order) else depth
 
     def only(self, shard: int) -> "Ensemble":
-        return Ensemble({k: v[self.nodes["shard"] == shard] for k, v in self.nodes.items()})
+        part, mine = copy(self), self.tree_shard == shard
+        part.root, part.depth, part.tree_round, part.shards = self.root[mine], self.depth[mine], self.tree_round[mine], 1
+        return part
 
     def steps(self, x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each tree's round with what it adds for every row of ``x``."""
         row = np.arange(len(x))
-        for root, depth in zip(self.root, self.depth):
+        for root, depth, number in zip(self.root, self.depth, self.tree_round):
             at = np.full(len(x), root)
             for _ in range(depth):
                 at = self.below[at] + (x[row, self.feature[at]] > self.threshold[at])
-            yield int(self.nodes["round"][root]), self.value[at] / self.shards
+            yield int(number), self.value[at] / self.shards
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         total = np.zeros(len(x))
