@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from smogcast.functions import presets as P
 from smogcast.operators import metrics as M
 from smogcast.operators.boosting import Settings, fit_with_patience, training_set
+from smogcast.operators.encoding import apply_dictionary, fit_dictionary
 from smogcast.operators.models import Bundle, BundleStore, assemble
 from smogcast.plans.evaluation import rank_of
 from smogcast.plans.features import label_encode
@@ -191,6 +194,66 @@ def serving_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored(serving_bundle(spark, data_dir), model_table(spark, data_dir)).drop("actual")
 
 
+def promoted(serving: dict, candidate: dict, loss: float = 0.02) -> bool:
+    """Whether the candidate goes into service: unless its r2 is clearly lower, or one of them has none."""
+    return None not in (serving["r2"], candidate["r2"]) and serving["r2"] - candidate["r2"] <= loss
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, store: BundleStore | None = None) -> DataFrame:
+    """Compare the model in service with one that also learned from the validation part, and switch if that is no worse.
+
+    Both score the test part. The former version stays in ``store``, so the switch can be undone. Without a store the
+    round is played on a copy of the serving bundle, and the jobs that use that one notice nothing.
+    """
+    table = model_table(spark, data_dir)
+    if store is None:
+        store = BundleStore(spark, f"retraining-{uuid.uuid4().hex}")
+        store.put_in_service(store.save(serving_bundle(spark, data_dir)))
+    serving = store.load()
+    grown = table.withColumn("split", F.when(F.col("split") == "validation", "train").otherwise(F.col("split")))
+    candidate = fit_serving_bundle(spark, data_dir, grown)
+    version = store.save(candidate)
+
+    sizes = {name: labelled_part(rows, "train").count() for name, rows in (("serving", table), ("candidate", grown))}
+    test = labelled_part(table, "test")
+    metrics = {name: part_metrics(scored(bundle, test))["test"] for name, bundle in (("serving", serving), ("candidate", candidate))}
+    switch = promoted(metrics["serving"], metrics["candidate"])
+    rows = [(name, sizes[name], m["n"], m["rmse"], m["mae"], m["r2"], m["within_25"], switch == (name == "candidate")) for name, m in metrics.items()]
+    report = spark.createDataFrame(rows, "model string, train_n long, test_n long, rmse double, mae double, r2 double, within_25 double, promoted boolean")
+    report.coalesce(1).write.json(state_dir(spark, "retraining-report"))
+    if switch:
+        store.put_in_service(version)
+    return report
+
+
+def unseen_city_evaluation(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
+    """Per city the test errors of a model that never saw it, beside those of the serving model.
+
+    Cities are dealt to groups by a seeded hash, and each group is scored by a model of all other cities, whose
+    codes of cities and states come from its own rows.
+    """
+    table = model_table(spark, data_dir).withColumn("grp", F.pmod(F.xxhash64(F.lit(P.SEED), "city"), F.lit(groups)))
+
+    def score(group: int) -> DataFrame | None:
+        others = labelled_part(table, "train").where(F.col("grp") != group)
+        own = labelled_part(table, "test").where(F.col("grp") == group)
+        if others.isEmpty() or own.isEmpty():
+            return None
+        codes = cut_lineage(fit_dictionary(others, ["city", "state"]))
+        others, own = (apply_dictionary(apply_dictionary(rows, codes, "city"), codes, "state") for rows in (others, own))
+        return scored(fit_boosted_trees(others, list(P.SERVING_FEATURES), SERVING), own).select(*KEY, F.col("predicted").alias("unseen"))
+
+    with ThreadPoolExecutor(groups) as pool:
+        parts = [rows for rows in pool.map(score, range(groups)) if rows is not None]
+    test = labelled_part(table, "test")
+    known = scored(serving_bundle(spark, data_dir), test).select(*KEY, "actual", F.col("predicted").alias("known"))
+    rows = test.select(*KEY, "city").join(known, KEY)
+    unseen = reduce(DataFrame.unionByName, parts) if parts else rows.select(*KEY, F.lit(None).cast("double").alias("unseen"))
+    errors = rows.join(unseen, KEY, "left").select("city", *((F.col(c) - F.col("actual")).alias(c) for c in ("unseen", "known")))
+    return errors.groupBy("city").agg(F.count("*").alias("n"), *(
+        a.alias(f"{c}_{name}") for c in ("unseen", "known") for name, a in (("rmse", F.sqrt(F.avg(F.col(c) ** 2))), ("mae", F.avg(F.abs(c))))))
+
+
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions before a bundle is saved and after it is loaded in a new session."""
     table = model_table(spark, data_dir)

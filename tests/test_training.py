@@ -23,6 +23,7 @@ def short_fits():
         patch.setattr(training.fit_boosted_trees, "__defaults__", (SHORT,))
         patch.setattr(training.fit_boosted_with_patience, "__defaults__", (SHORT,))
         patch.setattr(training.fit_serving_bundle, "__defaults__", (SHORT,))
+        patch.setattr(training, "SERVING", SHORT)
         patch.setattr(training, "FOREST", training.FOREST | {"numTrees": 5, "maxDepth": 6})
         patch.setattr(tuning, "TRIAL_ROUNDS", 10)
         patch.setattr(tuning, "FINAL_ROUNDS", 20)
@@ -102,6 +103,33 @@ def test_forecasts_score_with_the_bundle_and_fit_nothing(spark, sf001, monkeypat
     assert monitoring.forecast_verification(spark, sf001).count() == forecast.forecast_city_aqi(spark, sf001).count()
 
 
+def test_a_retrained_model_is_promoted_unless_worse(spark, sf001):
+    serving, candidate = training.retrain_and_promote(spark, sf001).orderBy(F.desc("model")).collect()
+    assert (serving.model, candidate.model) == ("serving", "candidate")
+    parts = {r.split: r["count"] for r in model_table(spark, sf001).where("us_aqi is not null").groupBy("split").count().collect()}
+    assert serving.train_n == parts["train"] and candidate.train_n == parts["train"] + parts["validation"]
+    assert serving.test_n == candidate.test_n == parts["test"]
+    assert candidate.promoted == (serving.r2 - candidate.r2 <= 0.02) and serving.promoted != candidate.promoted
+    assert training.promoted({"r2": 0.5}, {"r2": 0.49}) and not training.promoted({"r2": 0.5}, {"r2": 0.4})
+    assert not training.promoted({"r2": None}, {"r2": 0.4})
+
+
+def test_cities_are_scored_by_models_that_never_saw_them(spark, sf001, monkeypatch):
+    seen, fit = [], training.fit_boosted_trees
+
+    def watched(rows, features, settings=SHORT):
+        seen.append({r.city for r in rows.select("city").distinct().collect()})
+        return fit(rows, features, settings)
+
+    training.serving_bundle(spark, sf001)
+    monkeypatch.setattr(training, "fit_boosted_trees", watched)
+    rows = training.unseen_city_evaluation(spark, sf001, groups=2).collect()
+    test = model_table(spark, sf001).where("split = 'test' and us_aqi is not null")
+    assert sum(r.n for r in rows) == test.count() and {r.city for r in rows} == {r.city for r in test.select("city").distinct().collect()}
+    assert all(any(r.city not in cities for cities in seen) for r in rows if r.unseen_rmse is not None)
+    assert all(r.known_rmse >= r.known_mae for r in rows)
+
+
 def test_tuned_model_and_its_report(spark, sf001):
     trials = tuning.tune_boosted_model(spark, sf001).collect()
     assert len(trials) == 3 and [r.validation_r2 for r in trials if r.is_best] == [max(r.validation_r2 for r in trials)]
