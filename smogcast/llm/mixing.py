@@ -4,8 +4,12 @@ Each source gets a share of the corpus by weight, so its documents are needed a
 times: some whole copies each, and one more copy with a fractional chance. Those fractions are rounded
 by pairwise (pivotal) steps: one document takes words from the other or gives them, at random, until one
 of the two is fully in or fully out. Every step keeps the pair's sum, so a source misses its target by
-less than one document. Documents are paired in small blocks; the one open document of each block goes on to the next
-level, a tree whose depth is the logarithm of the largest source.
+less than one document, and keeps each document's expectation, so long and short ones are taken alike.
+
+Documents of like size are paired in small blocks; the one open document of each block goes on to the
+next level, a tree whose depth is the logarithm of the largest source. A few documents of every size wait
+for the end. There the open document of a source meets ever shorter ones, so the one that is left open,
+whose size bounds the source's error, is short wherever the source has short documents.
 
 The random draws are hashes of the document and a seed, so reruns agree. A null text has size 0 and is
 never taken; a null source is a source of its own, last in order. Repeated rows are separate documents.
@@ -26,6 +30,8 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 #: Documents rounded together by one task step; bounds what a group holds.
 BLOCK = 128
+#: Documents of each source and size class, on average, that wait for the last step.
+RESERVE = 64
 _ROUNDING = 1e-6
 
 
@@ -76,8 +82,8 @@ def _exchange(state: Column, new: Column) -> Column:
     opened = state["open"]
     into = F.least(opened["size"] - opened["part"], new["part"])
     out = F.least(opened["part"], new["size"] - new["part"])
-    # The draw sends a document up with the chance of its fraction, and on the same way until it is settled.
-    up = opened["draw"] * opened["size"] < opened["part"]
+    # Gaining with this chance leaves the expected words of both documents as they were.
+    up = new["draw"] * (into + out) < out
     words = F.when(_settled(opened), 0.0).when(up, into).otherwise(-out)
 
     def placed(pair: Column) -> Column:
@@ -91,30 +97,35 @@ def _exchange(state: Column, new: Column) -> Column:
     return F.transform(pair, placed)[0]
 
 
-def _round_level(rows: DataFrame, counts: DataFrame, level: int, seed: int) -> DataFrame:
-    """One level of the tree: every block of every source is left with at most one open document.
+def _round_groups(rows: DataFrame, step: str, seed: int) -> DataFrame:
+    """``rows`` after pairwise rounding within each ``source, lot``, which leaves at most one open.
 
     Long documents meet first, so the one left open, whose fraction is the error, tends to be short.
     """
     fields = ["smaller", "at", "draw", "doc_id", "row_hash", "size", "source_size", "target", "whole", "part"]
-    kinds = dict(rows.dtypes) | {"smaller": "bigint", "at": "bigint", "draw": "double"}
-    blocks = F.ceil(F.col("open_rows") / F.lit(BLOCK))
     dealt = (
-        rows.join(counts, rows["source"].eqNullSafe(counts["of_source"])).drop("of_source")
-        .withColumn("smaller", -F.col("size"))
-        .withColumn("at", F.xxhash64(F.lit(f"{seed} order {level}"), "row_hash"))
-        .withColumn("draw", _draw(seed, f"draw {level}"))
-        .withColumn("block", F.pmod("at", blocks))
+        rows.withColumn("smaller", -F.col("size"))
+        .withColumn("at", F.xxhash64(F.lit(f"{seed} order {step}"), "row_hash"))
+        .withColumn("draw", _draw(seed, f"draw {step}"))
     )
+    kinds = dict(dealt.dtypes)
     nobody = F.struct(*(F.lit({"size": 0, "part": 0.0}.get(f)).cast(kinds[f]).alias(f) for f in fields))
     start = F.struct(F.array().cast("array<struct<" + ",".join(f"{f}:{kinds[f]}" for f in fields) + ">>").alias("done"), nobody.alias("open"))
     members = F.sort_array(F.collect_list(F.struct(*fields)))
-    folded = dealt.groupBy("source", "block").agg(members.alias("members")).select(
+    folded = dealt.groupBy("source", "lot").agg(members.alias("members")).select(
         "source", F.explode(F.aggregate("members", start, _exchange, lambda s: F.concat(s["done"], F.array(s["open"])))).alias("d")
     )
     return folded.where("d.at is not null").select("source", *(f"d.{f}" for f in fields if f not in ("smaller", "at", "draw")))
 
 
+def _with_class_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``size_class``, the power of two below the size, and ``class_rows``, its rows in the source."""
+    classed = rows.withColumn("size_class", F.floor(F.log2("size")))
+    counts = classed.groupBy(F.col("source").alias("of_source"), F.col("size_class").alias("of_class")).agg(F.count("*").alias("class_rows"))
+    same = classed["source"].eqNullSafe(counts["of_source"]) & (classed["size_class"] == counts["of_class"])
+    return classed.join(counts, same).drop("of_source", "of_class")
+
+
 def mix_sources(docs: DataFrame, weights=WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 1) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies, row_hash, taken`` for every document.
 
@@ -133,20 +144,23 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most_copies: int = MOST_COPIES
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["of_source"])).drop("of_source")
     rows = stored(rows.withColumn("whole", whole).withColumn("part", part), "mix-parts")
     open_ = (F.col("part") > 0) & (F.col("part") < F.col("size"))
-    done = [rows.where(~open_)]
-    level, going = 0, rows.where(open_)
-    counts = going.groupBy(F.col("source").alias("of_source")).agg(F.count("*").alias("open_rows"))
-    most = counts.agg(F.max("open_rows")).first()[0] or 0
+    classed = stored(_with_class_rows(rows.where(open_)), "mix-classes")
+    waits = _draw(seed, "reserve") * F.col("class_rows") < RESERVE
+    done, going, reserve = [rows.where(~open_)], classed.where(~waits), classed.where(waits)
+    most, level = going.agg(F.max("class_rows")).first()[0] or 0, 0
     while most > 1:
-        rows = stored(_round_level(going, counts, level, seed), "mix-level")
-        done.append(rows.where(~open_))
-        going, level, most = rows.where(open_), level + 1, math.ceil(most / BLOCK)
-        counts = going.groupBy(F.col("source").alias("of_source")).agg(F.count("*").alias("open_rows"))
+        block = F.pmod(F.xxhash64(F.lit(f"{seed} block {level}"), "row_hash"), F.ceil(F.col("class_rows") / F.lit(BLOCK)))
+        rounded = stored(_round_groups(going.withColumn("lot", F.struct("size_class", block)), str(level), seed), "mix-level")
+        done.append(rounded.where(~open_))
+        going, level, most = _with_class_rows(rounded.where(open_)), level + 1, math.ceil(most / BLOCK)
+    waiting = going.unionByName(reserve).withColumn("lot", F.lit(0))
+    rounded = stored(_round_groups(waiting, "last", seed), "mix-level")
+    done.append(rounded.where(~open_))
     # One open document per source is left; its fraction is its chance.
-    last = going.withColumn("part", F.when(_draw(seed, "last") * F.col("size") < F.col("part"), F.col("size").cast("double")).otherwise(0.0))
-    mixed = last
+    chosen = F.when(_draw(seed, "end") * F.col("size") < F.col("part"), F.col("size").cast("double")).otherwise(0.0)
+    mixed = rounded.where(open_).withColumn("part", chosen)
     for part_rows in done:
-        mixed = mixed.unionByName(part_rows)
+        mixed = mixed.unionByName(part_rows.select(mixed.columns))
     copies = (F.col("whole") + (F.col("part") > 0).cast("long")).alias("copies")
     return mixed.select("doc_id", "source", "size", "source_size", "target", copies, "row_hash").withColumn("taken", F.col("copies") * F.col("size"))
 

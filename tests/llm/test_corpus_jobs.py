@@ -100,6 +100,23 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mix_sources(docs).count() == docs.count() and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_long_and_short_documents_are_taken_alike(spark):
+    long, short = "word " * 1000, "word " * 10
+    rows = [(s * 100 + i, short if i else long, f"{s:03}") for s in range(400) for i in range(21)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    got["rate"] = (got.target / got.source_size).round(6)
+    for (rate, size), group in got.groupby(["rate", "size"]):
+        sources = group.shape[0] // (1 if size == 1000 else 20)
+        assert abs(group.copies.mean() - rate) < 4 * 0.5 / sources**0.5 / (1 if size == 1000 else 2), (rate, size, group.copies.mean())
+
+
+def test_the_open_document_of_a_source_is_short(spark):
+    rows = [(i, "word " * (5000 if i % 100 == 0 else 5 + i % 300), "a" if i % 3 else "b") for i in range(6000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    sums = got.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (abs(sums.taken - sums.target) <= 300).all()
+
+
 def test_tokens_equal_the_library(docs):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     for r in bpe.encode_documents(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").collect():
