@@ -91,7 +91,7 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             level, x = _inputs(batch)
             x, y = np.c_[np.ones(len(x)), x], _matrix(batch, "targets") / level
             split = np.array(batch.column("split").to_pylist())
-            for name in ("train", "validation"):
+            for name in np.unique(split):
                 rows = (split == name) & np.isfinite(x).all(1) & np.isfinite(y).all(1)
                 a, b = x[rows], y[rows]
                 part = np.r_[a.T @ np.c_[a, b], [np.r_[np.zeros(a.shape[1]), (b * b).sum(0)]]]
@@ -104,16 +104,30 @@ def _add(parts: pd.DataFrame) -> pd.DataFrame:
     return parts.iloc[:1].assign(sums=[np.sum(np.stack(parts["sums"]), axis=0)])
 
 
+def window_sums(samples: DataFrame, inputs: int, steps: int) -> dict[str, np.ndarray]:
+    """For each ``split`` of the windows, the sums that fitting needs."""
+    schema = "split string, row int, sums array<double>"
+    rows = samples.select("history", "targets", "input_end", "split")
+    sums: dict[str, np.ndarray] = {}
+    for r in rows.mapInArrow(_sums, schema).groupBy("split", "row").applyInPandas(_add, schema).toLocalIterator():
+        sums.setdefault(r.split, np.zeros((inputs + 2, inputs + 1 + steps)))[r.row] = r.sums
+    return sums
+
+
 def fit_load_model(samples: DataFrame, name: str, lookback: int, steps: int) -> LoadModel:
     """Ridge regression of all ``steps`` targets at once on the training windows."""
     size = lookback - 1 + CALENDAR_INPUTS
-    schema = "split string, row int, sums array<double>"
-    rows = samples.filter("split <> 'test'").select("history", "targets", "input_end", "split")
-    added = rows.mapInArrow(_sums, schema).groupBy("split", "row").applyInPandas(_add, schema).collect()
-    sums = {s: np.zeros((size + 2, size + 1 + steps)) for s in ("train", "validation")}
-    for r in added:
-        sums[r.split][r.row] = r.sums
-    train, n = sums["train"], int(sums["train"][0, 0])
+    sums = window_sums(samples.filter("split <> 'test'"), size, steps)
+    return solve_load_model(sums.get("train"), sums.get("validation"), name, lookback, steps)
+
+
+def solve_load_model(train: np.ndarray | None, validation: np.ndarray | None, name: str, lookback: int, steps: int,
+                     ridge: float | None = None) -> LoadModel:
+    """The model that the windows' sums give; without a ``ridge``, the one that suits the validation windows."""
+    size = lookback - 1 + CALENDAR_INPUTS
+    nothing = np.zeros((size + 2, size + 1 + steps))
+    train, seen = (nothing if s is None else s for s in (train, validation))
+    n = int(train[0, 0])
     if n == 0:
         flat = np.r_[np.ones((1, steps)), np.zeros((size, steps))]
         return LoadModel(name, lookback, steps, 0.0, 0, [0.0] * size, [1.0] * size, flat.tolist())
@@ -131,10 +145,10 @@ def fit_load_model(samples: DataFrame, name: str, lookback: int, steps: int) ->
         """Squared error on the validation windows, from their sums."""
         scaled = solved(ridge)
         w = np.r_[scaled[:1] - (mean / scale) @ scaled[1:], scaled[1:] / scale[:, None]]
-        seen = sums["validation"]
         return float(seen[-1, size + 1 :].sum() - 2 * (w * seen[:-1, size + 1 :]).sum() + (w * (seen[:-1, : size + 1] @ w)).sum())
 
-    ridge = min(RIDGES, key=error) if sums["validation"][0, 0] else 1.0
+    if ridge is None:
+        ridge = min(RIDGES, key=error) if seen[0, 0] else 1.0
     return LoadModel(name, lookback, steps, ridge, n, mean.tolist(), scale.tolist(), solved(ridge).tolist())
 
 

@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("station_id", L), ("requested_at", TS), ("forecast_days", I),
         ("weather_json", S), ("air_quality_json", S),
     ),
+    "load_files": _struct(("file_id", L), ("region", S), ("content", S)),
     "scenarios": _struct(
         ("scenario_id", L), ("submitted_at", TS), ("city", S),
         *[(c, D) for c in ("pm2_5", "pm10", "co", "no2", "so2", "o3", "dust", "aod", "humidity",
@@ -62,6 +63,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("region", S), ("horizon", S), ("origin", TS), ("step", I), ("actual", D), ("predicted", D),
     ),
 }
+# Requests kept after they were served hold the same bodies.
+SCHEMAS["archived_payloads"] = SCHEMAS["forecast_payloads"]
 
 
 class SchemaMismatch(ValueError):
