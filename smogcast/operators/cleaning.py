@@ -87,18 +87,13 @@ def winsor_caps(df: DataFrame, columns: Sequence[str] = P.WINSOR_COLUMNS,
     stats = order_statistics(long, ["col"], "value", {
         "lower": lambda n: _lower_rank(n, lower_q),
         "upper": lambda n: _upper_rank(n, upper_q),
-    })
+    }, counts=True)
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "col string, _i int")
-    caps = F.broadcast(names).join(stats, "col", "left")
-    hits = (long.join(F.broadcast(caps.select("col", "lower", "upper")), "col")
-                .groupBy("col").agg(F.count_if(F.col("value") < F.col("lower")).alias("lower_hits"),
-                                    F.count_if(F.col("value") > F.col("upper")).alias("upper_hits")))
-    return (caps.join(hits, "col", "left")
-                .select("col", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                        "lower", "upper",
-                        F.coalesce("lower_hits", F.lit(0)).cast("bigint").alias("lower_hits"),
-                        F.coalesce("upper_hits", F.lit(0)).cast("bigint").alias("upper_hits"), "_i")
-                .orderBy("_i").drop("_i"))
+    zero = lambda c, name: F.coalesce(c, F.lit(0)).cast("bigint").alias(name)
+    return (names.join(stats, "col", "left")
+                 .select("col", zero("n", "n"), "lower", "upper", zero("lower_below", "lower_hits"),
+                         zero("upper_above", "upper_hits"), "_i")
+                 .orderBy("_i").drop("_i"))
 
 
 def winsor_caps_approx(df: DataFrame, columns: Sequence[str] = P.WINSOR_COLUMNS,
