@@ -1,8 +1,9 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from smogcast.operators.impute import IMPUTE_COLUMNS, knn_cells, knn_cells_in_blocks
+from smogcast.operators.impute import IMPUTE_COLUMNS, _near_cells, knn_cells, knn_cells_in_blocks
 
 
 def brute_force_cells(pdf, key, columns, k=5):
@@ -135,6 +136,21 @@ def test_blocks_equal_brute_force(spark):
     assert knn_cells_in_blocks(df.limit(0), ["id", "h"], ["block"], list("abcde")).count() == 0
 
 
+def test_short_lists_find_the_nearest_rows():
+    # Made-up readings: half the rows are copies, one column is nearly empty and one has no value.
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 50, size=(300, 6)).astype(float)
+    x[:150] = x[0]
+    x[rng.random(x.shape) < 0.1] = np.nan
+    x[10:, 4], x[:, 5] = np.nan, np.nan
+    rows = [{"_row": i, "id": i, "x": [None if np.isnan(v) else v for v in r], "has_gap": gap} for gap in (False, True) for i, r in enumerate(x)]
+    table = pa.Table.from_pylist(rows)
+    short, whole = (_near_cells(table, ["id"], 5, shortlist=n) for n in (6, 300))
+    assert short.equals(whole)
+    # One row for each gap that some other row can fill.
+    assert short.num_rows == np.isnan(x[:, :5]).sum()
+
+
 def test_filled_panel_is_saved(spark, sf001, tmp_path):
     from smogcast.plans import cleaning
 
