@@ -52,7 +52,7 @@ def _months_of(spark: SparkSession, path: str, feed: str, months: list[str]) ->
 def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
     """Replace exactly the staged months of ``path``, then mark the staged copy as done with."""
     if _folders(spark, staging):
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (spark.read.parquet(staging).hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(PART).parquet(path))
     files, marker = _files(spark, f"{staging}/_SWAPPED")
     files.createNewFile(marker)
@@ -69,7 +69,8 @@ def finish_swaps(spark: SparkSession, state: str) -> None:
 
 
 def _overwrite_months(df: DataFrame, path: str, staging: str) -> None:
-    df.withColumn(PART, _month()).write.mode("overwrite").partitionBy(PART).parquet(staging)
+    # Months are gathered before the write, else every task leaves a small file in each of them.
+    df.withColumn(PART, _month()).hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(staging)
     _swap_in(df.sparkSession, staging, path)
 
 

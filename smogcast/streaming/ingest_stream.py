@@ -15,14 +15,16 @@ from smogcast.plans.incremental import merge_feed_rows, read_panel
 from smogcast.plans.panel import POLLUTION_COLS, WEATHER_COLS
 from smogcast.sources.tables import stream_table
 
+# Most bytes of each feed's files in one batch. A merge rewrites every month that a batch touches, so few large batches cost least.
+BATCH_BYTES = 1 << 30
 ALL_COLS = ["station_id", "ts", "fetched_at"] + WEATHER_COLS + POLLUTION_COLS
 
 
-def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Both feeds as one stream of tagged rows, each read with its fixed schema."""
     streams = []
     for feed, table in (("weather", "weather_hourly"), ("pollution", "air_quality_hourly")):
-        s = stream_table(spark, data_dir, table, max_files_per_trigger)
+        s = stream_table(spark, data_dir, table, max_bytes_per_trigger=batch_bytes)
         streams.append(s.withColumn("feed", F.lit(feed)))
     return streams[0].unionByName(streams[1], allowMissingColumns=True).select("feed", *ALL_COLS)
 
@@ -37,9 +39,10 @@ def merge_batch(spark: SparkSession, data_dir: str, state: str):
     return handle
 
 
-def start_ingest_stream(spark: SparkSession, data_dir: str, state: str, available_now: bool = True):
+def start_ingest_stream(spark: SparkSession, data_dir: str, state: str, available_now: bool = True,
+                        batch_bytes: int = BATCH_BYTES):
     """Start the merge stream; its checkpoint lives beside the tables it maintains."""
-    writer = (feed_stream(spark, data_dir).writeStream
+    writer = (feed_stream(spark, data_dir, batch_bytes).writeStream
               .foreachBatch(merge_batch(spark, data_dir, state))
               .option("checkpointLocation", f"{state}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -58,8 +58,17 @@ def test_stream_equals_full_build_across_restart(spark, sf01, tmp_path):
             if os.path.isdir(os.path.join(sf01, f"{table}.parquet")) else \
             shutil.copy(os.path.join(sf01, f"{table}.parquet"), str(landing / f"{table}.parquet"))
     state = str(tmp_path / "stream")
-    first = ingest_stream.start_ingest_stream(spark, str(landing), state)
+    first = ingest_stream.start_ingest_stream(spark, str(landing), state, batch_bytes=1)
     first.awaitTermination()
     # A restart with nothing new neither loses nor repeats rows.
     out = ingest_stream.stream_ingest_readings(spark, str(landing), state=state)
     assert_matches(out, duck(panel.OBSERVATION_PANEL_SQL, sf01), KEY)
+
+
+def test_small_files_are_merged_together(spark, sf001, tmp_path):
+    for table in ("weather_hourly", "air_quality_hourly", "stations", "cities"):
+        read_table(spark, sf001, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    stream = ingest_stream.start_ingest_stream(spark, str(tmp_path), str(tmp_path / "state"))
+    stream.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in stream.recentProgress) == 1
+    assert_matches(incremental.read_panel(spark, str(tmp_path / "state")), duck(panel.OBSERVATION_PANEL_SQL, sf001), KEY)
