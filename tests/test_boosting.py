@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from smogcast.operators import boosting
 from smogcast.operators.boosting import Settings, fit_with_patience, split_gains, training_set
 from smogcast.operators.models import Bundle, BundleStore
 
@@ -96,3 +97,12 @@ def test_bundles_are_whole_and_switched_at_once(spark):
     assert store.load().settings == {"rounds": 2}
     with pytest.raises(ValueError):
         store.put_in_service("unfinished")
+
+
+def test_scores_do_not_depend_on_the_rows_beside():
+    x = np.random.default_rng(4).normal(size=(5000, 3)).astype(np.float32)
+    cuts = [np.linspace(-2, 2, 15).astype(np.float32).astype(float)] * 3
+    table = boosting._boost(0, x, x[:, 0].astype(float), cuts, boosting.Settings(rounds=5, depth=4, bins=16), None)
+    model = boosting.Ensemble({c: table.column(c).to_numpy() for c in table.column_names})
+    assert (model.predict(x)[2040:2060] == np.concatenate([model.predict(x[i : i + 1]) for i in range(2040, 2060)])).all()
+    assert np.corrcoef(model.predict(x), x[:, 0])[0, 1] > 0.9
