@@ -99,6 +99,18 @@ def test_bundles_are_whole_and_switched_at_once(spark):
         store.put_in_service("unfinished")
 
 
+def test_nodes_taken_together_do_not_change_a_tree(monkeypatch):
+    draw = np.random.default_rng(3)
+    binned, residual = draw.integers(0, 16, size=(3000, 4)).astype(np.uint8), draw.normal(size=3000)
+    settings = boosting.Settings(depth=8, min_leaf=5, bins=16)
+    trees = []
+    for nodes in (1, 7, 1000):
+        monkeypatch.setattr(boosting, "NODES_AT_ONCE", nodes)
+        trees.append(boosting.grow_tree(binned, residual, np.arange(3000), np.arange(4), settings))
+    for tree, leaf in trees[1:]:
+        assert all((tree[k] == trees[0][0][k]).all() for k in tree) and (leaf == trees[0][1]).all()
+
+
 def test_scores_do_not_depend_on_the_rows_beside():
     x = np.random.default_rng(4).normal(size=(5000, 3)).astype(np.float32)
     cuts = [np.linspace(-2, 2, 15).astype(np.float32).astype(float)] * 3
