@@ -109,3 +109,19 @@ def test_every_model_feature_reaches_the_scorer(spark, sf001, sf01):
 
     assert fc.forecast_hours(spark, sf001, scorer=checked).count() > 0
     assert sc.whatif_scores(spark, sf01, scorer=rainy).count() > 0
+
+
+def test_documents_score_every_hour_once(spark, sf001):
+    scored = spark.sparkContext.accumulator(0)
+
+    def counted(df):
+        def passed_on(batches):
+            for batch in batches:
+                scored.add(batch.num_rows)
+                yield batch
+
+        rows = formula(df)
+        return rows.mapInArrow(passed_on, rows.schema)
+
+    documents = fc.forecast_documents(spark, sf001, scorer=counted).collect()
+    assert scored.value == sum(len(d.hourly) for d in documents) == sum(d.summary.total_hours for d in documents) > 0
