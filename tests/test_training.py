@@ -103,6 +103,19 @@ def test_forecasts_score_with_the_bundle_and_fit_nothing(spark, sf001, monkeypat
     assert monitoring.forecast_verification(spark, sf001).count() == forecast.forecast_city_aqi(spark, sf001).count()
 
 
+def test_the_panel_is_scored_once_for_metrics_and_predictions(spark, sf001, monkeypatch):
+    bundle = training.serving_bundle(spark, sf001)
+    monkeypatch.setattr(training, "scored", None)
+    rows = training.serving_model_bundle(spark, sf001)
+    assert rows.columns == ["station_id", "ts", "split", "predicted"]
+    monkeypatch.undo()
+    table = model_table(spark, sf001)
+    again = training.scored(bundle, table).drop("actual")
+    assert rows.count() == table.count() and rows.exceptAll(again).isEmpty()
+    expected = training.part_metrics(training.scored(bundle, table))
+    assert {k: m["rmse"] for k, m in bundle.metrics.items()} == pytest.approx({k: m["rmse"] for k, m in expected.items()})
+
+
 def test_a_retrained_model_is_promoted_unless_worse(spark, sf001):
     serving, candidate = training.retrain_and_promote(spark, sf001).orderBy(F.desc("model")).collect()
     assert (serving.model, candidate.model) == ("serving", "candidate")
