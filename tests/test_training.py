@@ -10,6 +10,7 @@ from smogcast.functions import presets as P
 from smogcast.operators.boosting import Settings
 from smogcast.operators.metrics import regression_metrics
 from smogcast.plans import forecast, monitoring, selection, training, tuning
+from smogcast.plans import model_table as model_tables
 from smogcast.plans.model_table import model_table
 from smogcast.plans.splits import split_panel
 
@@ -42,6 +43,15 @@ def test_ranks_skip_missing_scores_and_share_ties(spark):
         "d": (None, 5.0, 1.0, True, 1), "e": (None, None, None, False, None)}
 
 
+def test_features_are_scored_without_a_split(spark, sf001, monkeypatch):
+    read, kept = [], model_tables.saved_once
+    monkeypatch.setattr(model_tables, "saved_once", lambda spark, name, build: read.append(name) or kept(spark, name, build))
+    rows, features = selection.labelled_features(spark, sf001)
+    assert len(read) == 1 and read[0].startswith("feature-table")
+    labelled = model_table(spark, sf001).drop("split").where("us_aqi is not null")
+    assert rows.columns == labelled.columns and rows.count() == labelled.count() and rows.exceptAll(labelled).isEmpty()
+
+
 def test_selected_features(spark, sf001):
     rows = {r.feature: r for r in selection.select_features(spark, sf001).collect()}
     chosen = sorted((r for r in rows.values() if r.selected), key=lambda r: r.position)
