@@ -118,3 +118,28 @@ def test_scores_do_not_depend_on_the_rows_beside():
     model = boosting.Ensemble({c: table.column(c).to_numpy() for c in table.column_names})
     assert (model.predict(x)[2040:2060] == np.concatenate([model.predict(x[i : i + 1]) for i in range(2040, 2060)])).all()
     assert np.corrcoef(model.predict(x), x[:, 0])[0, 1] > 0.9
+
+
+def test_rows_are_compared_once_with_each_cut_and_reach_their_leaves():
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(3000, 3)).astype(np.float32)
+    cuts = [np.linspace(-2, 2, 15).astype(np.float32).astype(float)] * 3
+    table = boosting._boost(0, x, x[:, 0] * x[:, 1] + draw.normal(size=3000), cuts, boosting.Settings(rounds=30, depth=9, min_leaf=1, bins=16), None)
+    model = boosting.Ensemble({c: table.column(c).to_numpy() for c in table.column_names})
+    # Thirty trees have thousands of splits.
+    assert len(model.cuts) <= 3 * 15 < sum(f >= 0 for f in table.column("feature").to_pylist()) / 20
+
+    trees = {}
+    for node in table.to_pylist():
+        trees.setdefault(node["round"], []).append(node)
+
+    def walked(row):
+        total = 0.0
+        for nodes in trees.values():
+            node = nodes[0]
+            while node["feature"] >= 0:
+                node = nodes[node["below"] + int(row[node["feature"]] > node["threshold"])]
+            total += node["value"]
+        return total
+
+    assert model.predict(x[:99]).tolist() == [walked(row) for row in x[:99]]
