@@ -57,6 +57,12 @@ def test_order_of_rows_and_columns_changes_nothing(spark):
         first.predict(df.drop("b"), ["a", "b", "c"])
 
 
+def test_each_shard_is_boosted_by_a_task_of_its_own(spark):
+    model = training_set(table(spark), ["a", "b", "c"], "y", ["id"], shard_rows=34).fit(Settings(rounds=2, depth=2))
+    # A task writes one file.
+    assert len(model.trees.inputFiles()) == model.trees.select("shard").distinct().count() == 12
+
+
 def test_later_stages_equal_one_long_fit(spark):
     data = training_set(table(spark), ["a", "b", "c"], "y", ["id"])
     whole, half = data.fit(Settings(rounds=12, depth=3)), data.fit(Settings(rounds=6, depth=3))
