@@ -161,3 +161,12 @@ def test_filled_panel_is_saved(spark, sf001, tmp_path):
     assert panel.where(" or ".join(f"{c} is null" for c in IMPUTE_COLUMNS)).count() == 0
     one = cells.where("col = 'pm10'").first()
     assert panel.where((F.col("station_id") == one.station_id) & (F.col("ts") == one.ts)).first().pm10 == one.value
+
+
+def test_the_panel_is_made_once_for_caps_and_rows(spark, sf001, monkeypatch):
+    from smogcast.plans import cleaning
+
+    read, caps = [], cleaning.C.winsor_caps
+    monkeypatch.setattr(cleaning.C, "winsor_caps", lambda rows: read.extend(rows.inputFiles()) or caps(rows))
+    assert cleaning.clean_observations(spark, sf001).count() > 0
+    assert not read
