@@ -53,6 +53,18 @@ def test_features_are_scored_without_a_split(spark, sf001, monkeypatch):
 
 
 def test_selected_features(spark, sf001):
+def test_scores_are_worked_out_once(spark, sf001):
+    scores = selection.feature_scores(*selection.labelled_features(spark, sf001))
+    # Scores that still have to be worked out would read the feature table's files each time.
+    assert len(scores) == 5 and not any(table.inputFiles() for table in scores.values())
+
+
+def test_trees_keep_the_place_of_each_row(spark, sf001):
+    table = model_table(spark, sf001)
+    for fit in (training.fit_decision_tree, training.fit_random_forest, training.fit_extra_trees):
+        assert fit(table, ["pm2_5", "pm10"]).model.getCacheNodeIds()
+
+
     rows = {r.feature: r for r in selection.select_features(spark, sf001).collect()}
     chosen = sorted((r for r in rows.values() if r.selected), key=lambda r: r.position)
     assert set(rows) == set(selection.candidates(model_table(spark, sf001)))
