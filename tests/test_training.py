@@ -1,6 +1,7 @@
 """Feature selection, training jobs and the serving bundle; small settings keep the fits short."""
 
 import math
+from threading import Barrier
 
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -52,7 +53,6 @@ def test_features_are_scored_without_a_split(spark, sf001, monkeypatch):
     assert rows.columns == labelled.columns and rows.count() == labelled.count() and rows.exceptAll(labelled).isEmpty()
 
 
-def test_selected_features(spark, sf001):
 def test_scores_are_worked_out_once(spark, sf001):
     scores = selection.feature_scores(*selection.labelled_features(spark, sf001))
     # Scores that still have to be worked out would read the feature table's files each time.
@@ -65,6 +65,7 @@ def test_trees_keep_the_place_of_each_row(spark, sf001):
         assert fit(table, ["pm2_5", "pm10"]).model.getCacheNodeIds()
 
 
+def test_selected_features(spark, sf001):
     rows = {r.feature: r for r in selection.select_features(spark, sf001).collect()}
     chosen = sorted((r for r in rows.values() if r.selected), key=lambda r: r.position)
     assert set(rows) == set(selection.candidates(model_table(spark, sf001)))
@@ -98,6 +99,13 @@ def test_learning_curve_and_roundtrip(spark, sf001):
     assert again.count() == split_panel(spark, sf001).where("split = 'test'").count() and again.where("not same").count() == 0
 
 
+def test_a_roundtrip_scores_with_each_bundle_once(spark, sf001, monkeypatch):
+    calls, score = [], training.scored
+    monkeypatch.setattr(training, "scored", lambda bundle, rows: calls.append(bundle) or score(bundle, rows))
+    assert training.model_bundle_roundtrip(spark, sf001).where("same").count() > 0
+    assert len(calls) == 2
+
+
 def test_a_failing_model_is_left_out(spark, sf001):
     def fails(table, features):
         raise ArithmeticError("made up for the test")
@@ -149,6 +157,18 @@ def test_a_retrained_model_is_promoted_unless_worse(spark, sf001):
     assert not training.promoted({"r2": None}, {"r2": 0.4})
 
 
+def test_serving_model_and_candidate_are_trained_side_by_side(spark, sf001, monkeypatch):
+    both, fit = Barrier(2), training.fit_serving_bundle
+
+    def waits(*args):
+        both.wait(timeout=120)
+        return fit(*args)
+
+    monkeypatch.setattr(training, "feed_version", lambda *_: "side-by-side")
+    monkeypatch.setattr(training, "fit_serving_bundle", waits)
+    assert training.retrain_and_promote(spark, sf001).where("promoted").count() == 1
+
+
 def test_cities_are_scored_by_models_that_never_saw_them(spark, sf001, monkeypatch):
     seen, fit = [], training.fit_boosted_trees
 
